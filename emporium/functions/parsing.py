@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Source time format: 'yyyy-MM-dd HH:mm:ss', nothing before or after.
-TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
 
 def _col(c: Column | str) -> Column:
@@ -18,18 +18,19 @@ def parse_time(c: Column | str) -> Column:
 
     Only text of exactly that shape naming a real date and time parses;
     '2022-02-30 ...', '...T...', fractions, other layouts and blanks give NULL.
-    The wall-clock value is kept as written: building the value from its parts
-    avoids any session time zone, so no daylight-saving gap can shift it.
+    One pattern test checks the shape, then the fields are cut at fixed
+    positions. The wall-clock value is kept as written: building it from its
+    parts involves no session time zone, so no daylight-saving gap can shift it.
     """
     s = _col(c)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(s, TIME_PATTERN, i).cast("int")
+    def part(pos: int, length: int) -> Column:
+        return F.substring(s, pos, length).cast("int")
 
-    second = part(6)
+    second = part(18, 2)
     return F.when(
         s.rlike(TIME_PATTERN) & (second < 60),
-        F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), second),
+        F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), second),
     )
 
 

@@ -232,11 +232,11 @@ def input_file_check_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def raw_table_load_job(spark: SparkSession, folder: str) -> DataFrame:
-    return raw_table_load(RawTables(spark, folder))
+    return raw_table_load(RawTables(spark, folder, extra_columns=True))
 
 
 def raw_quality_profile_job(spark: SparkSession, folder: str) -> DataFrame:
-    return raw_quality_profile(RawTables(spark, folder))
+    return raw_quality_profile(RawTables(spark, folder, extra_columns=True))
 
 
 def raw_rule_violations_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -244,7 +244,7 @@ def raw_rule_violations_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_row_audit_job(spark: SparkSession, folder: str) -> DataFrame:
-    return repeated_row_audit(RawTables(spark, folder))
+    return repeated_row_audit(RawTables(spark, folder, extra_columns=True))
 
 
 def orphan_key_audit_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -316,7 +316,7 @@ def daily_order_refresh(spark: SparkSession, folder: str, root: str) -> DataFram
     ledger_path = f"{root}/ledger"
     with RunLock(spark, f"{root}/_run.lock"):
         audits.require_inputs(audits.input_file_check(spark, folder))
-        profile = audits.raw_quality_profile(RawTables(spark, folder))
+        profile = audits.raw_quality_profile(RawTables(spark, folder, extra_columns=True))
         profile.coalesce(1).write.mode("overwrite").parquet(f"{root}/quality_profile")
         order_etl_run(spark, folder, master_path, reports_path=f"{root}/reports")
         master = read_published(spark, master_path)

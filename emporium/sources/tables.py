@@ -25,26 +25,38 @@ def bind_by_name(df: DataFrame, schema: StructType) -> DataFrame:
     A declared column missing from the input becomes a NULL column, so the
     result always carries the declared schema.
     """
-    present = {c.lower(): c for c in df.columns}
+    actual = {f.name: f.dataType for f in df.schema.fields}
+    present = {c.lower(): c for c in actual}
     declared: list[Column] = []
     for field in schema.fields:
         src = present.get(field.name.lower())
         if src is None:
             declared.append(F.lit(None).cast(field.dataType).alias(field.name))
-        elif df.schema[src].dataType == field.dataType:
+        elif actual[src] == field.dataType:
             declared.append(F.col(src).alias(field.name))
         else:
             declared.append(F.col(src).try_cast(field.dataType).alias(field.name))
     names = {f.name.lower() for f in schema.fields}
-    extra = [F.col(c) for c in df.columns if c.lower() not in names]
+    extra = [F.col(c) for c in actual if c.lower() not in names]
     return df.select(*declared, *extra)
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one raw Parquet table under its declared schema."""
-    df = spark.read.parquet(table_path(folder, name))
+def read_table(spark: SparkSession, folder: str, name: str, extra_columns: bool = False) -> DataFrame:
+    """Read one raw Parquet table under its declared schema, bound by name.
+
+    By default the declared schema is handed to the Parquet reader, which
+    binds columns by name, fills absent ones with NULL and skips inferring
+    the schema from file footers. With ``extra_columns`` the file schema is
+    inferred instead, declared columns are cast by name and undeclared
+    columns are kept after them.
+    """
     schema = RAW_SCHEMAS.get(name)
-    return bind_by_name(df, schema) if schema is not None else df
+    path = table_path(folder, name)
+    if schema is None:
+        return spark.read.parquet(path)
+    if not extra_columns:
+        return spark.read.schema(schema).parquet(path)
+    return bind_by_name(spark.read.parquet(path), schema)
 
 
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -70,16 +82,21 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 class RawTables:
-    """The nine raw tables of one folder, read lazily under declared schemas."""
+    """The nine raw tables of one folder, read lazily under declared schemas.
+
+    ``extra_columns`` keeps undeclared columns (for loading and profiling
+    whole tables); the order pipeline needs only the declared ones.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, extra_columns: bool = False):
         self.spark = spark
         self.folder = folder
+        self.extra_columns = extra_columns
         self._cache: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.folder, name)
+            self._cache[name] = read_table(self.spark, self.folder, name, self.extra_columns)
         return self._cache[name]
 
     def __getattr__(self, name: str) -> DataFrame:
