@@ -17,8 +17,7 @@ from emporium import session
 
 
 def _persisted(df: DataFrame) -> DataFrame:
-    session.shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return session.materialize(df)
 
 
 def connected_components(edges: DataFrame, group: str, member: str) -> DataFrame:

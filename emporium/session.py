@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -37,6 +37,17 @@ def job_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     return f"{shared_root(spark)}/emporium/{job}/{run_id}"
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Cuts lineage before iterative work (model fitting, graph rounds): later
+    passes read the checkpoint instead of recomputing the plan, and a lost
+    executor does not force recomputation from the raw tables.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, through Hadoop's file system (works for any scheme)."""
     jvm = spark.sparkContext._jvm
@@ -54,4 +65,4 @@ def is_local_fs(path: str) -> bool:
     return "://" not in path or path.startswith("file:")
 
 
-__all__ = ["shared_root", "job_folder", "exists", "local_path", "is_local_fs"]
+__all__ = ["shared_root", "job_folder", "materialize", "exists", "local_path", "is_local_fs"]
