@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql.window import Window
 
+from emporium.session import materialize
+
 
 def _null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
     cond = F.lit(True)
@@ -41,8 +43,10 @@ def value_positions(
     """
     groups = list(groups)
     spark = df.sparkSession
-    counts = df.filter(F.col(value).isNotNull()).groupBy(*groups, value).agg(
-        F.count(F.lit(1)).alias("_n"))
+    # The reduced counts are read three times (range sample, running counts,
+    # slice totals); writing them once avoids recomputing the input plan.
+    counts = materialize(df.filter(F.col(value).isNotNull()).groupBy(*groups, value).agg(
+        F.count(F.lit(1)).alias("_n")))
     parts = _slices(int(spark.conf.get("spark.sql.shuffle.partitions")), slices)
     ordered = (
         counts.repartitionByRange(parts, *[F.col(g).asc_nulls_last() for g in groups], F.col(value))

@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 from emporium.functions import exact, features
 from emporium.operators.ranking import exact_quantiles, value_positions
 from emporium.plans import orders as op
+from emporium.session import materialize
 from emporium.sources.tables import RawTables
 
 def distinct_orders(t: RawTables) -> DataFrame:
@@ -229,15 +230,15 @@ def customer_rfm_segments(t: RawTables) -> DataFrame:
         F.count(F.lit(1)).alias("frequency"),
         F.coalesce(F.sum(exact.money("order_total")), F.lit(0).cast(exact.MONEY)).alias("_money"),
     )
-    ref = per.agg(F.max("_last").alias("_ref"), F.count(F.lit(1)).alias("_n"))
-    # The summary is exactly one row (a global aggregate), so broadcasting it is safe.
-    per = per.withColumn("_k", F.lit(1)).join(F.broadcast(ref.withColumn("_k", F.lit(1))), "_k")
+    per = materialize(per)
+    # A global aggregate: exactly one summary row reaches the driver.
+    ref_day, n = per.agg(F.max("_last"), F.count(F.lit(1))).collect()[0]
     per = per.select(
         "customer_unique_id",
-        F.datediff("_ref", "_last").alias("recency_days"),
+        F.datediff(F.lit(ref_day), "_last").alias("recency_days"),
         "frequency",
         F.round("_money", 2).alias("_m2"),
-        "_n",
+        F.lit(n).cast("bigint").alias("_n"),
     )
     scored = per
     for col, name, larger in (("recency_days", "r_score", True), ("frequency", "f_score", False),

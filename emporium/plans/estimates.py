@@ -46,12 +46,11 @@ def approx_top_sellers(items: DataFrame, k: int = 20, share: float = 0.01, capac
     more than ``k`` sellers reach it.
     """
     est = heavy_hitters(items, "seller_id", capacity)
-    total = items.filter(F.col("seller_id").isNotNull()).agg(F.count(F.lit(1)).alias("_n"), F.lit(1).alias("_k"))
-    floor = (F.lit(share) - F.lit(1.0) / (capacity + 1)) * F.col("_n")
+    # N is a single number (one summary row).
+    n = items.filter(F.col("seller_id").isNotNull()).agg(F.count(F.lit(1))).collect()[0][0]
+    floor = (share - 1.0 / (capacity + 1)) * n
     top = est.orderBy(F.col("estimate").desc(), F.col("seller_id").asc()).limit(k)
-    # The total is a single row, so broadcasting it is safe.
-    heavy = (est.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k")
-             .filter(F.col("estimate") >= floor).select("seller_id", "estimate"))
+    heavy = est.filter(F.col("estimate") >= F.lit(floor)).select("seller_id", "estimate")
     return top.unionByName(heavy).distinct().select("seller_id", F.col("estimate").alias("items_estimate"))
 
 

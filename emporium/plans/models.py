@@ -164,15 +164,13 @@ def delivery_days_model(t: RawTables) -> DataFrame:
     train = ex.filter(F.col("purchased_at") < _ts(SPLIT))
     score = ex.filter(F.col("purchased_at") >= _ts(SPLIT))
     by_state = exact_quantiles(train, ["state"], "y", {"state_med": 0.5}).drop("orders")
-    overall = exact_quantiles(train, [], "y", {"all_med": 0.5}).drop("orders").withColumn("_k", F.lit(1))
+    # One number: the overall median, for states unseen in training.
+    overall = exact_quantiles(train, [], "y", {"all_med": 0.5}).collect()
+    all_med = overall[0]["all_med"] if overall else None
     resid = train.join(by_state, "state").select("peak", (F.col("y") - F.col("state_med")).alias("r"))
     by_season = exact_quantiles(resid, ["peak"], "r", {"season_med": 0.5}).drop("orders")
-    # overall holds exactly one row, so broadcasting it is safe.
-    scored = (
-        score.join(by_state, "state", "left").join(by_season, "peak", "left")
-        .withColumn("_k", F.lit(1)).join(F.broadcast(overall), "_k")
-    )
-    pred = F.coalesce("state_med", "all_med") + F.coalesce("season_med", F.lit(0.0))
+    scored = score.join(by_state, "state", "left").join(by_season, "peak", "left")
+    pred = F.coalesce("state_med", F.lit(all_med).cast("double")) + F.coalesce("season_med", F.lit(0.0))
     return scored.select("order_id", pred.alias("predicted_days"))
 
 
@@ -301,25 +299,24 @@ def category_demand_forecast(t: RawTables) -> DataFrame:
     seen = train.select("product_category_name_english").distinct()
     levels = seen.join(level, "product_category_name_english", "left").fillna({"level": 0.0})
     last_year = FORECAST_START - dt.timedelta(weeks=52)
-    total = sold.groupBy("week_start").agg(F.sum("items").alias("total"))
-    base = total.filter(
-        (F.col("week_start") >= F.lit(last_year - dt.timedelta(weeks=LEVEL_WEEKS)))
-        & (F.col("week_start") < F.lit(last_year))).agg((F.sum("total") / LEVEL_WEEKS).alias("base"))
+    totals = sold.groupBy("week_start").agg(F.sum("items").alias("total"))
+    base_from = last_year - dt.timedelta(weeks=LEVEL_WEEKS)
     horizon = [FORECAST_START + dt.timedelta(weeks=i) for i in range(FORECAST_WEEKS)]
-    spark = t.spark
-    # The horizon has exactly FORECAST_WEEKS rows, so it is broadcast.
-    target = spark.createDataFrame([(w, w - dt.timedelta(weeks=52)) for w in horizon],
-                                   "week_start date, same_week_last_year date")
-    shape = (
-        target.join(total.withColumnRenamed("week_start", "same_week_last_year"), "same_week_last_year", "left")
-        .withColumn("_k", F.lit(1)).join(F.broadcast(base.withColumn("_k", F.lit(1))), "_k")
-        .select("week_start", F.when((F.col("base") > 0) & F.col("total").isNotNull(),
-                                     F.col("total") / F.col("base")).otherwise(F.lit(1.0)).alias("shape"))
-    )
-    grid = levels.withColumn("_k", F.lit(1)).join(F.broadcast(shape.withColumn("_k", F.lit(1))), "_k")
+    previous = [w - dt.timedelta(weeks=52) for w in horizon]
+    # The shape needs weekly totals of the horizon's weeks one year back and of
+    # the 8 weeks before that: at most 21 numbers, bounded by the parameters.
+    wanted = totals.filter(
+        ((F.col("week_start") >= F.lit(base_from)) & (F.col("week_start") < F.lit(last_year)))
+        | F.col("week_start").isin(previous)).collect()
+    by_week = {r["week_start"]: r["total"] for r in wanted}
+    base = sum(v for w, v in by_week.items() if base_from <= w < last_year) / LEVEL_WEEKS
+    shape = [(by_week[p] / base) if base > 0 and p in by_week else 1.0 for p in previous]
+    weeks = F.array(*[F.struct(F.lit(w).alias("week_start"), F.lit(float(x)).alias("shape"))
+                      for w, x in zip(horizon, shape)])
+    grid = levels.select("product_category_name_english", "level", F.explode(weeks).alias("w"))
     return grid.select(
-        "product_category_name_english", "week_start",
-        F.greatest(F.col("level") * F.col("shape"), F.lit(0.0)).alias("forecast_items"))
+        "product_category_name_english", F.col("w.week_start").alias("week_start"),
+        F.greatest(F.col("level") * F.col("w.shape"), F.lit(0.0)).alias("forecast_items"))
 
 
 def late_delivery_model_job(spark: SparkSession, folder: str) -> DataFrame:
