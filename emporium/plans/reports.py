@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from emporium.functions import exact, features
 from emporium.operators.relational import top_k, value_counts
-from emporium.plans.orders import master_from_tables
+from emporium.plans.orders import clean_orders, master_from_tables
 from emporium.sources.tables import RawTables
 
 
@@ -161,8 +161,14 @@ def _master(spark: SparkSession, folder: str) -> DataFrame:
     return master_from_tables(RawTables(spark, folder))
 
 
+def _clean_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned orders: the master table's rows one for one (every table joined to
+    them is unique on its key), so reports on order columns alone need no joins."""
+    return clean_orders(RawTables(spark, folder).shop_orders)
+
+
 def orders_by_status_job(spark: SparkSession, folder: str) -> DataFrame:
-    return orders_by_status(_master(spark, folder))
+    return orders_by_status(_clean_orders(spark, folder))
 
 
 def orders_by_payment_type_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -178,7 +184,7 @@ def top_order_states_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_delivery_rate_job(spark: SparkSession, folder: str) -> DataFrame:
-    return late_delivery_rate(_master(spark, folder))
+    return late_delivery_rate(_clean_orders(spark, folder))
 
 
 def state_centroids_job(spark: SparkSession, folder: str) -> DataFrame:
