@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import (
     HashingTF,
@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.functions import features
+from emporium import session
 from emporium.session import materialize
 from emporium.operators.ranking import exact_quantiles
 from emporium.plans import orders as op
@@ -125,10 +126,22 @@ def _categories(df: DataFrame, categorical) -> DataFrame:
     })
 
 
-def _classify(train: DataFrame, score: DataFrame, categorical, numeric, label: str, reg: float) -> DataFrame:
+def fit_saved(pipeline: Pipeline, train: DataFrame, name: str) -> PipelineModel:
+    """Fit, save the model under the shared folder, and return the saved copy.
+
+    Scoring with the reloaded model keeps training summaries (which hold the
+    session) out of the tasks, and leaves the fitted model on shared storage.
+    """
+    path = session.job_folder(train.sparkSession, f"models/{name}")
+    pipeline.fit(train).write().save(path)
+    return PipelineModel.load(path)
+
+
+def _classify(train: DataFrame, score: DataFrame, categorical, numeric, label: str, reg: float,
+              name: str) -> DataFrame:
     lr = LogisticRegression(featuresCol="features", labelCol=label, regParam=reg, elasticNetParam=0.0,
                             maxIter=200)
-    model = Pipeline(stages=[*_stages(categorical, numeric), lr]).fit(_categories(train, categorical))
+    model = fit_saved(Pipeline(stages=[*_stages(categorical, numeric), lr]), _categories(train, categorical), name)
     return model.transform(_categories(score, categorical)).withColumn("p", vector_to_array("probability")[1])
 
 
@@ -144,7 +157,7 @@ def late_delivery_model(t: RawTables) -> DataFrame:
     ex = materialize(_delivered_examples(t).withColumn("label", F.col("is_late").cast("double")))
     train = ex.filter(F.col("purchased_at") < _ts(SPLIT))
     score = ex.filter(F.col("purchased_at") >= _ts(SPLIT))
-    out = _classify(train, score, PURCHASE_CATEGORICAL, PURCHASE_NUMERIC, "label", 0.01)
+    out = _classify(train, score, PURCHASE_CATEGORICAL, PURCHASE_NUMERIC, "label", 0.01, "late_delivery")
     return out.select("order_id", F.col("p").alias("p_late"))
 
 
@@ -200,7 +213,7 @@ def negative_review_model(t: RawTables) -> DataFrame:
     score = ex.filter(F.col("purchased_at") >= _ts(SPLIT))
     numeric = ["days", "undelivered", "late", "late_days", "late_days_pos", "installments", "n_items",
                "log_price", "log_freight", "n_sellers", "promised_days"]
-    out = _classify(train, score, ["order_status", "pay_type", "state"], numeric, "label", 0.01)
+    out = _classify(train, score, ["order_status", "pay_type", "state"], numeric, "label", 0.01, "negative_review")
     return out.select("order_id", F.col("p").alias("p_negative"))
 
 
@@ -224,7 +237,7 @@ def review_text_sentiment_model(reviews: DataFrame) -> DataFrame:
         IDF(inputCol="tf", outputCol="features", minDocFreq=2),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=0.1, maxIter=100),
     ]
-    model = Pipeline(stages=stages).fit(train)
+    model = fit_saved(Pipeline(stages=stages), train, "review_text")
     out = model.transform(score)
     return out.select("review_id", "order_id", vector_to_array("probability")[1].alias("p_negative"))
 
@@ -268,7 +281,7 @@ def customer_repurchase_model(t: RawTables) -> DataFrame:
     train = ex.filter(F.col("first_at") < _ts(REPURCHASE_TRAIN_END))
     score = ex.filter(F.col("first_at") >= _ts(REPURCHASE_TRAIN_END))
     numeric = ["score", "no_review", "days", "late", "installments", "n_items", "log_price", "log_freight"]
-    out = _classify(train, score, ["state", "pay_type"], numeric, "y", 0.5)
+    out = _classify(train, score, ["state", "pay_type"], numeric, "y", 0.5, "repurchase")
     return out.select("customer_unique_id", F.col("p").alias("p_repeat"))
 
 

@@ -150,3 +150,11 @@ def test_repurchase_model_close_to_base_rate(spark, sf01):
     m = test.join(pred.set_index("customer_unique_id"))
     rate = train.y.mean()
     assert _logloss(m.y, m.p_repeat) <= 1.01 * _logloss(m.y, np.full(len(m), rate))
+
+
+def test_scoring_after_observed_write(spark, sf0001, scratch):
+    from emporium.plans import publishing
+    publishing.order_etl_run(spark, sf0001, os.path.join(scratch, "master"))
+    rows = models.late_delivery_model_job(spark, sf0001).collect()
+    assert rows and all(0 <= r.p_late <= 1 for r in rows)
+    assert models.review_text_sentiment_model_job(spark, sf0001).collect()
