@@ -81,11 +81,19 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return bind_by_name(df, RAW_SCHEMAS[name])
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
 class RawTables:
     """The nine raw tables of one folder, read lazily under declared schemas.
 
-    ``extra_columns`` keeps undeclared columns (for loading and profiling
-    whole tables); the order pipeline needs only the declared ones.
+    A table is ``<name>.parquet`` or, failing that, the CSV extract
+    ``<name>.csv`` (a file or a folder of files). ``extra_columns`` keeps
+    undeclared columns (for loading and profiling whole tables); the order
+    pipeline needs only the declared ones.
     """
 
     def __init__(self, spark: SparkSession, folder: str, extra_columns: bool = False):
@@ -96,7 +104,12 @@ class RawTables:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.folder, name, self.extra_columns)
+            parquet = table_path(self.folder, name)
+            csv = table_path(self.folder, name, "csv")
+            if name in RAW_SCHEMAS and not _exists(self.spark, parquet) and _exists(self.spark, csv):
+                self._cache[name] = read_csv_table(self.spark, csv, name)
+            else:
+                self._cache[name] = read_table(self.spark, self.folder, name, self.extra_columns)
         return self._cache[name]
 
     def __getattr__(self, name: str) -> DataFrame:

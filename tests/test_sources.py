@@ -1,5 +1,7 @@
 import os
 
+import pytest
+
 from emporium.sources.tables import RawTables, bind_by_name, read_csv_table, read_table
 
 
@@ -39,3 +41,19 @@ def test_csv_keeps_multiline_quoted_comments_and_zip_zeros(spark, scratch):
     zpath = os.path.join(scratch, "customers.csv")
     open(zpath, "w").write("customer_id,customer_unique_id,customer_zip_code_prefix,customer_city,customer_state\nc1,u1,01037,sao paulo,SP\n")
     assert read_csv_table(spark, zpath, "customers").collect()[0].customer_zip_code_prefix == "01037"
+
+
+@pytest.mark.parametrize("which", ["sf0001", "odd"])
+def test_csv_extracts_give_the_same_master_table(spark, request, which, scratch):
+    sf0001 = request.getfixturevalue(which)
+    import pyarrow.csv as pcsv
+    import pyarrow.parquet as pq
+
+    from emporium.plans import orders
+    from emporium.sources.schemas import RAW_TABLES
+    for name in RAW_TABLES:
+        pcsv.write_csv(pq.read_table(os.path.join(sf0001, f"{name}.parquet")), os.path.join(scratch, f"{name}.csv"))
+    from_csv = orders.order_master_table_job(spark, scratch)
+    from_parquet = orders.order_master_table_job(spark, sf0001)
+    assert from_csv.schema == from_parquet.schema
+    assert sorted(map(repr, from_csv.collect())) == sorted(map(repr, from_parquet.collect()))
