@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from emporium.functions import exact, features
+from emporium.functions import exact, features, parsing
 from emporium.operators.ranking import exact_quantiles, value_positions
 from emporium.plans import orders as op
 from emporium.session import materialize
@@ -359,6 +359,61 @@ def payment_type_mix_by_month(t: RawTables) -> DataFrame:
     return agg.withColumn("pct", exact.pct("orders", F.sum("orders").over(month), 1))
 
 
+def review_response_hours(reviews: DataFrame) -> DataFrame:
+    """How quickly reviews are answered, per validated score.
+
+    Every review row counts. ``answered`` rows have both a parsed creation
+    date and a parsed answer time; ``avg_answer_hours`` is their mean gap in
+    hours (1 decimal, half away from zero) and ``answered_within_day_pct``
+    the share answered within 24 hours of creation.
+    """
+    v = reviews.select(
+        parsing.valid_score("review_score").alias("review_score"),
+        parsing.parse_time("review_creation_date").alias("_created"),
+        parsing.parse_time("review_answer_timestamp").alias("_answered"),
+    )
+    secs = F.timestamp_diff("SECOND", F.col("_created"), F.col("_answered"))
+    agg = v.groupBy("review_score").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count(secs).alias("answered"),
+        F.sum(secs).alias("_s"),
+        F.count_if(secs <= 86_400).alias("_day"),
+    )
+    return agg.select(
+        "review_score", "reviews", "answered",
+        exact.ratio("_s", F.col("answered") * 3600, 1).alias("avg_answer_hours"),
+        exact.pct("_day", "answered", 1).alias("answered_within_day_pct"),
+    )
+
+
+def seller_delivery_performance(t: RawTables) -> DataFrame:
+    """Per seller: delivered orders, mean delivery days, late share and mean days late.
+
+    Orders are delivered cleaned orders with known delivery days, each once;
+    a seller counts an order if it sold at least one of its items.
+    ``avg_days_late`` is the mean of calendar days past the estimate over the
+    seller's late orders.
+    """
+    o = _delivered(t).select(
+        "order_id", "delivery_days", "is_late",
+        F.datediff(F.to_date("order_delivered_customer_date"),
+                   F.to_date("order_estimated_delivery_date")).alias("_late_days"))
+    pairs = _order_sellers(t).join(o, "order_id", "inner")
+    agg = pairs.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("delivered_orders"),
+        F.sum("delivery_days").alias("_days"),
+        F.count_if("is_late").alias("late_orders"),
+        F.sum(F.when(F.col("is_late"), F.col("_late_days"))).alias("_late"),
+    )
+    return agg.select(
+        "seller_id", "delivered_orders",
+        exact.ratio("_days", "delivered_orders", 2).alias("avg_delivery_days"),
+        "late_orders",
+        exact.pct("late_orders", "delivered_orders", 1).alias("late_pct"),
+        exact.ratio("_late", "late_orders", 2).alias("avg_days_late"),
+    )
+
+
 # Jobs over a folder of raw tables.
 
 def monthly_order_kpis_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -439,3 +494,11 @@ def order_value_quartiles_by_state_job(spark: SparkSession, folder: str) -> Data
 
 def payment_type_mix_by_month_job(spark: SparkSession, folder: str) -> DataFrame:
     return payment_type_mix_by_month(RawTables(spark, folder))
+
+
+def review_response_hours_job(spark: SparkSession, folder: str) -> DataFrame:
+    return review_response_hours(RawTables(spark, folder).order_reviews)
+
+
+def seller_delivery_performance_job(spark: SparkSession, folder: str) -> DataFrame:
+    return seller_delivery_performance(RawTables(spark, folder))

@@ -25,6 +25,8 @@ JOBS = {
     "fulfilment_stage_hours": analytics.fulfilment_stage_hours_job,
     "order_value_quartiles_by_state": analytics.order_value_quartiles_by_state_job,
     "payment_type_mix_by_month": analytics.payment_type_mix_by_month_job,
+    "review_response_hours": analytics.review_response_hours_job,
+    "seller_delivery_performance": analytics.seller_delivery_performance_job,
 }
 
 
