@@ -2,8 +2,8 @@
 
 * :func:`order_etl_run` cleans the raw tables, writes the master table as
   Parquet partitioned by purchase year and month (replacing the old output)
-  and reports row counts per stage. Stage counts are gathered with
-  ``observe`` while the one write runs, so counting costs no extra pass.
+  and reports row counts per stage: the master's from the write itself, the
+  others from one counting job over key columns only.
 * :func:`incremental_master_publish` republishes since the last successful
   run. The mark is the newest purchase time published so far; every month
   holding a row purchased after it is rewritten whole with dynamic partition
@@ -32,7 +32,7 @@ from pyspark.sql.types import (
 )
 
 from emporium import session
-from emporium.operators.profiling import row_count
+from emporium.operators.profiling import row_count, union_all
 from emporium.plans import audits, orders, reports
 from emporium.sources.tables import RawTables
 
@@ -64,22 +64,24 @@ class RunInProgressError(RuntimeError):
     """Raised when another refresh holds the run lock."""
 
 
-def write_partitioned(df: DataFrame, path: str, dynamic: bool = False) -> None:
-    """Write Parquet partitioned by purchase year and month.
+def write_partitioned(df: DataFrame, path: str, dynamic: bool = False) -> int:
+    """Write Parquet partitioned by purchase year and month; return the rows written.
 
     ``rebalance`` on the partition columns lets adaptive execution split a
     large month over several tasks and merge small ones, so files stay near
     the advisory size whatever the skew between months. ``dynamic`` replaces
     only the months present in ``df``; otherwise the whole output is replaced.
+    Rows are counted with ``observe`` after the rebalancing shuffle, i.e. in
+    the writing tasks themselves, whose metrics count once per partition
+    even when earlier stages are re-run after a lost executor.
     """
-    writer = (
-        df.hint("rebalance", *PARTITION_COLUMNS)
-        .write.mode("overwrite")
-        .partitionBy(*PARTITION_COLUMNS)
-    )
+    obs = Observation("written")
+    balanced = df.hint("rebalance", *PARTITION_COLUMNS).observe(obs, F.count(F.lit(1)).alias("rows"))
+    writer = balanced.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
+    return int(obs.get["rows"])
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
@@ -96,9 +98,24 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
     return df.select(*cols, *rest)
 
 
-def _observed(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
-    obs = Observation(name)
-    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
+def stage_counts(t: RawTables) -> dict[str, int]:
+    """Rows of every pipeline stage but the master, in one counting job.
+
+    Each branch keeps only the key columns it counts; the aggregated stages
+    count their distinct keys, which is exactly their row count.
+    """
+    keys = F.col("order_id")
+    geo = t.geolocation.filter(orders.inside_box("geolocation_lat", "geolocation_lng"))
+    frames = [
+        row_count(t.shop_orders, "orders_raw"),
+        row_count(orders.clean_orders(t.shop_orders).select("order_id"), "orders_clean"),
+        row_count(t.order_items.select(keys).distinct(), "order_items_agg"),
+        row_count(t.order_payments.select(keys).distinct(), "payments_agg"),
+        row_count(t.order_reviews.select(keys).distinct(), "reviews_clean"),
+        row_count(t.products.select("product_id"), "products_clean"),
+        row_count(geo.select("geolocation_zip_code_prefix", "geolocation_state").distinct(), "geolocation_clean"),
+    ]
+    return {r["table_name"]: int(r["rows"]) for r in union_all(frames).collect()}
 
 
 def order_etl_run(
@@ -114,26 +131,8 @@ def order_etl_run(
     table rather than by re-running the joins.
     """
     t = RawTables(spark, folder)
-    raw, o_raw = _observed(t.shop_orders, "orders_raw")
-    cleaned, o_clean = _observed(orders.clean_orders(raw), "orders_clean")
-    items, o_items = _observed(orders.order_item_totals(t.order_items), "order_items_agg")
-    pays, o_pays = _observed(orders.order_payment_summary(t.order_payments), "payments_agg")
-    revs, o_revs = _observed(orders.latest_order_review(t.order_reviews), "reviews_clean")
-    zip_geo, o_geo = _observed(orders.zip_geolocation(t.geolocation), "geolocation_clean")
-    base = t.customers.select(
-        "customer_id", "customer_unique_id", "customer_zip_code_prefix", "customer_city", "customer_state")
-    cust_geo = orders.attach_location(base, "customer_zip_code_prefix", zip_geo)
-    master, o_master = _observed(orders.order_master_table(cleaned, items, pays, revs, cust_geo), "master")
-
-    write_partitioned(master, output_path)
-    products_rows = row_count(orders.clean_products(t.products, t.category_translation), "products_clean")
-    counts = {
-        "orders_raw": o_raw, "orders_clean": o_clean, "order_items_agg": o_items,
-        "payments_agg": o_pays, "reviews_clean": o_revs, "geolocation_clean": o_geo, "master": o_master,
-    }
-    values = {k: int(v.get["rows"]) for k, v in counts.items()}
-    values["products_clean"] = int(products_rows.collect()[0]["rows"])
-
+    values = {"master": write_partitioned(orders.master_from_tables(t), output_path)}
+    values.update(stage_counts(t))
     if reports_path is not None:
         published = read_published(spark, output_path)
         for name, report in reports.MASTER_REPORTS.items():
@@ -193,9 +192,7 @@ def incremental_master_publish(
 
     if not had_success:
         summary = master.agg(F.count(F.lit(1)).alias("n"), F.max(ts).alias("newest")).collect()[0]
-        to_write, obs = _observed(master, "published")
-        write_partitioned(to_write, published_path)
-        written = int(obs.get["rows"])
+        written = write_partitioned(master, published_path)
         new_mark = summary["newest"]
         months: list[tuple[int, int]] | None = None
     else:
@@ -210,10 +207,9 @@ def incremental_master_publish(
         if months:
             wanted = spark.createDataFrame(months, "purchase_year int, purchase_month int")
             candidates = master.filter(_month_floor_filter(mark)) if mark is not None else master
-            to_write, obs = _observed(
-                candidates.join(F.broadcast(wanted), list(PARTITION_COLUMNS), "left_semi"), "published")
-            write_partitioned(to_write, published_path, dynamic=True)
-            written = int(obs.get["rows"])
+            # The month list is bounded by the calendar, so it is broadcast.
+            to_write = candidates.join(F.broadcast(wanted), list(PARTITION_COLUMNS), "left_semi")
+            written = write_partitioned(to_write, published_path, dynamic=True)
         newest = summary["newest"]
         new_mark = max(x for x in (mark, newest) if x is not None) if (mark or newest) else None
 
