@@ -300,8 +300,10 @@ def category_demand_forecast(t: RawTables) -> DataFrame:
         "order_id", F.to_date(F.date_trunc("week", "order_purchase_timestamp")).alias("week_start"))
     cats = op.clean_products(t.products, t.category_translation).select(
         "product_id", "product_category_name_english")
-    sold = items.join(weeks, "order_id").join(cats, "product_id", "left").groupBy(
-        "product_category_name_english", "week_start").agg(F.count(F.lit(1)).alias("items"))
+    per_product = items.join(weeks, "order_id").groupBy("product_id", "week_start").agg(
+        F.count(F.lit(1)).alias("items"))
+    sold = per_product.join(cats, "product_id", "left").groupBy(
+        "product_category_name_english", "week_start").agg(F.sum("items").alias("items"))
     start = F.lit(FORECAST_START)
     train = sold.filter(F.col("week_start") < start)
     level_from = FORECAST_START - dt.timedelta(weeks=LEVEL_WEEKS)
