@@ -22,6 +22,14 @@ def row_count(df: DataFrame, table_name: str) -> DataFrame:
     )
 
 
+def table_shape(df: DataFrame, table_name: str) -> DataFrame:
+    """One row: (table_name, n_rows, n_cols, columns)."""
+    cols = F.array(*[F.lit(c) for c in df.columns]) if df.columns else F.array().cast("array<string>")
+    return df.agg(F.count(F.lit(1)).alias("n_rows")).select(
+        F.lit(table_name).alias("table_name"), "n_rows",
+        F.lit(len(df.columns)).cast("int").alias("n_cols"), cols.alias("columns"))
+
+
 def null_profile(df: DataFrame, table_name: str) -> DataFrame:
     """One row per column holding NULLs: counts and percentage (2 decimals).
 

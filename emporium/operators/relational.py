@@ -8,7 +8,7 @@ third of all rows still moves only one partial row per task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +43,21 @@ def pick_per_key(
     )
 
 
+def fill_defaults(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
+    """Replace NULLs column by column (``{column: value}``), keeping column order."""
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items()})
+
+
+def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
+    """Keep and rename the columns of ``mapping`` (``{output: input}``), in its order."""
+    return df.select(*[F.col(src).alias(out) for out, src in mapping.items()])
+
+
+def sort_desc(df: DataFrame, measure: str, key: str) -> DataFrame:
+    """Sort by ``measure`` descending, NULLs last, ties by ``key`` ascending."""
+    return top_k(df, measure, key, None)
+
+
 def value_counts(df: DataFrame, cols: Sequence[str], name: str = "count") -> DataFrame:
     """Rows per distinct value of ``cols``; NULL is a group of its own."""
     return df.groupBy(*cols).agg(F.count(F.lit(1)).alias(name))

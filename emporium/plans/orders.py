@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.functions import exact, features, parsing
-from emporium.operators.relational import pick_per_key, sorted_set
+from emporium.operators.relational import fill_defaults, pick_per_key, sorted_set
 from emporium.sources.tables import RawTables
 
 ORDER_TIMES = (
@@ -31,6 +31,17 @@ REQUIRED_ORDER_FIELDS = ("order_id", "customer_id", "order_status")
 LAT_MIN, LAT_MAX = -33.75, 5.27
 LNG_MIN, LNG_MAX = -73.99, -34.79
 
+# Values given to missing product fields: untranslated categories become
+# 'unknown', missing figures 0 (so a missing weight is 'light').
+PRODUCT_DEFAULTS = {
+    "product_category_name_english": "unknown",
+    "product_weight_g": 0,
+    "product_length_cm": 0,
+    "product_height_cm": 0,
+    "product_width_cm": 0,
+    "product_photos_qty": 0,
+}
+
 CLEAN_ORDER_COLUMNS = (
     "order_id", "customer_id", "order_status", *ORDER_TIMES,
     "delivery_days", "is_late", "purchase_year", "purchase_month", "purchase_dow",
@@ -169,14 +180,10 @@ def latest_order_review(reviews: DataFrame) -> DataFrame:
 def clean_products(products: DataFrame, translation: DataFrame) -> DataFrame:
     """English category, zero-filled figures, volume and weight tier per product."""
     english = translation.select("product_category_name", "product_category_name_english")
-    joined = products.join(english, "product_category_name", "left")
-    filled = joined.select(
-        "product_id",
-        F.coalesce("product_category_name_english", F.lit("unknown")).alias("product_category_name_english"),
-        *[F.coalesce(c, F.lit(0)).alias(c) for c in (
-            "product_weight_g", "product_length_cm", "product_height_cm",
-            "product_width_cm", "product_photos_qty")],
-    )
+    joined = products.join(english, "product_category_name", "left").select(
+        "product_id", "product_category_name_english", "product_weight_g", "product_length_cm",
+        "product_height_cm", "product_width_cm", "product_photos_qty")
+    filled = fill_defaults(joined, PRODUCT_DEFAULTS)
     volume = (F.col("product_length_cm").cast("bigint") * F.col("product_height_cm").cast("bigint")
               * F.col("product_width_cm").cast("bigint"))
     return filled.select(

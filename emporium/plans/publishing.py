@@ -168,6 +168,13 @@ def last_mark(ledger: DataFrame | None) -> tuple[bool, dt.datetime | None]:
     return True, last[0]["high_water_mark"]
 
 
+def purchased_after(df: DataFrame, mark: dt.datetime | None, ts: str = "order_purchase_timestamp") -> DataFrame:
+    """Rows purchased strictly after ``mark``; with no mark, every row (NULL times included)."""
+    if mark is None:
+        return df
+    return df.filter(F.col(ts) > F.lit(mark).cast("timestamp_ntz"))
+
+
 def _month_floor_filter(mark: dt.datetime):
     """Months that can hold a purchase after ``mark``: prunes partitions on read."""
     y, m = F.col("purchase_year"), F.col("purchase_month")
@@ -196,13 +203,14 @@ def incremental_master_publish(
         new_mark = summary["newest"]
         months: list[tuple[int, int]] | None = None
     else:
-        newer = F.lit(False) if mark is None else ts > F.lit(mark).cast("timestamp_ntz")
-        summary = master.agg(
-            F.count(F.lit(1)).alias("n"),
-            F.max(ts).alias("newest"),
-            F.collect_set(F.when(newer, F.struct(*PARTITION_COLUMNS))).alias("months"),
-        ).collect()[0]
-        months = [(r["purchase_year"], r["purchase_month"]) for r in summary["months"]]
+        summary = master.agg(F.count(F.lit(1)).alias("n"), F.max(ts).alias("newest")).collect()[0]
+        if mark is None:
+            months = []
+        else:
+            # Months are bounded by the calendar, so the list may reach the driver.
+            changed = purchased_after(master.filter(_month_floor_filter(mark)), mark)
+            months = [(r["purchase_year"], r["purchase_month"])
+                      for r in changed.select(*PARTITION_COLUMNS).distinct().collect()]
         written = 0
         if months:
             wanted = spark.createDataFrame(months, "purchase_year int, purchase_month int")

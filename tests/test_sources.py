@@ -57,3 +57,14 @@ def test_csv_extracts_give_the_same_master_table(spark, request, which, scratch)
     from_parquet = orders.order_master_table_job(spark, sf0001)
     assert from_csv.schema == from_parquet.schema
     assert sorted(map(repr, from_csv.collect())) == sorted(map(repr, from_parquet.collect()))
+
+
+def test_small_operators(spark):
+    from emporium.operators.profiling import table_shape
+    from emporium.operators.relational import fill_defaults, rename_columns, sort_desc
+    df = spark.createDataFrame([("a", None, 3), ("b", 2, None), ("c", 2, 1)], "k string, x int, y int")
+    assert [tuple(r) for r in fill_defaults(df, {"x": 0}).collect()] == [("a", 0, 3), ("b", 2, None), ("c", 2, 1)]
+    assert rename_columns(df, {"key": "k", "value": "x"}).columns == ["key", "value"]
+    assert [r.k for r in sort_desc(df, "x", "k").collect()] == ["b", "c", "a"]
+    shape = table_shape(df, "t").collect()[0]
+    assert (shape.n_rows, shape.n_cols, shape.columns) == (3, 3, ["k", "x", "y"])
