@@ -231,7 +231,7 @@ def customer_rfm_segments(t: RawTables) -> DataFrame:
         F.coalesce(F.sum(exact.money("order_total")), F.lit(0).cast(exact.MONEY)).alias("_money"),
     )
     per = materialize(per)
-    # A global aggregate: exactly one summary row reaches the driver.
+    # A global aggregate: exactly one summary row reaches the Spark driver.
     ref_day, n = per.agg(F.max("_last"), F.count(F.lit(1))).collect()[0]
     per = per.select(
         "customer_unique_id",

@@ -1,8 +1,8 @@
-"""Reference SQL (DuckDB dialect) stating what the order queries return.
+"""Expected results as SQL (DuckDB dialect): what the order queries return.
 
 Each ``sql/<name>.sql`` file computes one result over the raw tables
 registered as views under their own names. A file may build on others, named
-on its first line (``-- needs: a, b``); :func:`reference_sql` inlines them as
+on its first line (``-- needs: a, b``); :func:`expected_sql` inlines them as
 common table expressions. Two shorthands keep the files readable:
 ``PARSE_TIME(x)`` (strict 'yyyy-MM-dd HH:mm:ss' parsing) and
 ``TITLE_CITY(x)`` (trim, then capitalise each space-separated word).
@@ -48,7 +48,7 @@ def available() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The full DuckDB statement for ``name``, with its building blocks inlined."""
     order: list[str] = []
 

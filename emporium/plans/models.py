@@ -2,7 +2,7 @@
 
 Training and scoring are Spark ML pipelines: features are assembled from the
 cleaned tables with joins and aggregations, models are fitted with
-distributed optimisers, and only coefficients or trees reach the driver.
+distributed optimisers, and only coefficients reach the Spark driver.
 Every model trains on orders before a cutoff and scores orders after it, so
 its quality can be measured on data it has not seen.
 """
@@ -168,7 +168,7 @@ def delivery_days_model(t: RawTables) -> DataFrame:
                + median remaining difference in the purchase season
                  (the November-December peak or the rest of the year).
     Medians are least-absolute-error fits, matching the error the model is
-    judged by; they are computed with range-partitioned positions, so a
+    measured by; they are computed with range-partitioned positions, so a
     state holding most orders is never gathered in one task. States unseen
     in training fall back to the overall median.
     """

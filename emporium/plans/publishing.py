@@ -207,7 +207,7 @@ def incremental_master_publish(
         if mark is None:
             months = []
         else:
-            # Months are bounded by the calendar, so the list may reach the driver.
+            # Months are bounded by the calendar, so the list may reach the Spark driver.
             changed = purchased_after(master.filter(_month_floor_filter(mark)), mark)
             months = [(r["purchase_year"], r["purchase_month"])
                       for r in changed.select(*PARTITION_COLUMNS).distinct().collect()]

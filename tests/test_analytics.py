@@ -1,7 +1,7 @@
 import pytest
 
 from emporium.plans import analytics
-from emporium.plans.reference_sql import reference_sql
+from emporium.plans.expected_sql import expected_sql
 from tests.oracle import compare
 
 JOBS = {
@@ -32,6 +32,6 @@ JOBS = {
 
 @pytest.mark.parametrize("name", sorted(JOBS))
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, name, which):
+def test_matches_expected_sql(spark, request, name, which):
     folder = request.getfixturevalue(which)
-    compare(JOBS[name](spark, folder), folder, reference_sql(name))
+    compare(JOBS[name](spark, folder), folder, expected_sql(name))

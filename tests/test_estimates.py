@@ -6,14 +6,14 @@ import pytest
 
 from emporium.operators.sketches import heavy_hitters
 from emporium.plans import estimates
-from emporium.plans.reference_sql import reference_sql
+from emporium.plans.expected_sql import expected_sql
 from tests.oracle import duck
 
 
 def test_delivery_quantiles_within_one_percent_of_rank(spark, sf001):
     got = {r.customer_state: r for r in estimates.approx_delivery_quantiles_job(spark, sf001).collect()}
     con = duck(sf001)
-    sql = "WITH clean_orders AS (" + reference_sql("clean_orders") + """)
+    sql = "WITH clean_orders AS (" + expected_sql("clean_orders") + """)
         SELECT c.customer_state, o.delivery_days
         FROM (SELECT DISTINCT * FROM clean_orders) o LEFT JOIN customers c ON o.customer_id = c.customer_id
         WHERE o.order_status = 'delivered' AND o.delivery_days IS NOT NULL"""
@@ -36,7 +36,7 @@ def test_delivery_quantiles_within_one_percent_of_rank(spark, sf001):
 def test_distinct_buyers_within_five_percent(spark, sf001):
     got = {r.customer_state: r for r in estimates.approx_distinct_buyers_by_state_job(spark, sf001).collect()}
     con = duck(sf001)
-    sql = "WITH clean_orders AS (" + reference_sql("clean_orders") + """)
+    sql = "WITH clean_orders AS (" + expected_sql("clean_orders") + """)
         SELECT c.customer_state, count(DISTINCT o.order_id), count(DISTINCT c.customer_unique_id)
         FROM clean_orders o JOIN customers c ON o.customer_id = c.customer_id GROUP BY 1"""
     for state, orders, buyers in con.execute(sql).fetchall():
@@ -59,7 +59,7 @@ def test_heavy_hitters_error_bound(spark, capacity):
             assert k in got
 
 
-def test_top_sellers_contract(spark, sf001):
+def test_top_sellers_bounds(spark, sf001):
     got = estimates.approx_top_sellers_job(spark, sf001).collect()
     con = duck(sf001)
     exact = dict(con.execute("SELECT seller_id, count(*) FROM order_items WHERE seller_id IS NOT NULL GROUP BY 1").fetchall())

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from emporium.plans import orders, publishing
-from emporium.plans.reference_sql import reference_sql
+from emporium.plans.expected_sql import expected_sql
 from emporium.sources.tables import RawTables
 from tests.oracle import compare, spark_rows
 
@@ -18,8 +18,8 @@ JOBS = {
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_matches_reference_sql(spark, sf001, name):
-    compare(JOBS[name](spark, sf001), sf001, reference_sql(name))
+def test_matches_expected_sql(spark, sf001, name):
+    compare(JOBS[name](spark, sf001), sf001, expected_sql(name))
 
 
 def _master(spark, folder):

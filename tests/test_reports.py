@@ -1,7 +1,7 @@
 import pytest
 
 from emporium.plans import reports
-from emporium.plans.reference_sql import reference_sql
+from emporium.plans.expected_sql import expected_sql
 from tests.oracle import compare
 
 UNORDERED = {
@@ -29,14 +29,14 @@ ORDERED = {
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_ordered_reports(spark, request, name, which):
     folder = request.getfixturevalue(which)
-    compare(ORDERED[name](spark, folder), folder, reference_sql(name), ordered=True)
+    compare(ORDERED[name](spark, folder), folder, expected_sql(name), ordered=True)
 
 
 @pytest.mark.parametrize("name", sorted(UNORDERED))
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_unordered_reports(spark, request, name, which):
     folder = request.getfixturevalue(which)
-    compare(UNORDERED[name](spark, folder), folder, reference_sql(name))
+    compare(UNORDERED[name](spark, folder), folder, expected_sql(name))
 
 
 def test_late_rate_of_empty_table(spark):

@@ -4,7 +4,7 @@ import shutil
 import pyarrow.parquet as pq
 import pytest
 
-from emporium.plans.reference_sql import reference_sql
+from emporium.plans.expected_sql import expected_sql
 from emporium.streaming import jobs
 from emporium.streaming.runtime import StreamPaths
 from tests.oracle import compare
@@ -39,9 +39,9 @@ def _split_copy(src, dst, table, parts):
 
 
 @pytest.mark.parametrize("name", sorted(STREAMS))
-def test_stream_matches_reference_sql(spark, sf001, scratch, name):
+def test_stream_matches_expected_sql(spark, sf001, scratch, name):
     fn, _ = STREAMS[name]
-    compare(fn(spark, sf001, StreamPaths(os.path.join(scratch, "job"))), sf001, reference_sql(name))
+    compare(fn(spark, sf001, StreamPaths(os.path.join(scratch, "job"))), sf001, expected_sql(name))
 
 
 @pytest.mark.parametrize("name", sorted(STREAMS))
@@ -59,4 +59,4 @@ def test_batches_and_restart_give_the_same_result(spark, odd, scratch, name):
         pq.write_table(files[k], os.path.join(folder, f"part-{k}.parquet"))
     fn(spark, data, paths, max_files=1)
     result = fn(spark, data, paths, max_files=1)
-    compare(result, odd, reference_sql(name))
+    compare(result, odd, expected_sql(name))
