@@ -16,6 +16,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import time
 import uuid
 from collections.abc import Sequence
@@ -287,20 +288,55 @@ def require_ok(check: DataFrame) -> DataFrame:
 
 
 class RunLock:
-    """An exclusive marker file: a second concurrent run fails instead of overlapping."""
+    """One run at a time over a folder, safe against crashed runs.
+
+    Each run creates its own marker ``<folder>/<start-ms>-<id>`` and refreshes
+    its modification time every ``heartbeat`` seconds while it runs. A run
+    proceeds only if no other marker with a fresh heartbeat sorts before its
+    own; otherwise it removes its marker and fails. A run that died stops
+    refreshing, so after ``stale_after`` seconds its marker no longer blocks
+    anyone. Runs only ever remove their own marker.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, folder: str, heartbeat: float = 30.0, stale_after: float = 300.0):
         jvm = spark.sparkContext._jvm
-        self._path = jvm.org.apache.hadoop.fs.Path(path)
-        self._fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        self.path = path
+        self._jvm = jvm
+        self._dir = jvm.org.apache.hadoop.fs.Path(folder)
+        self._fs = self._dir.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self.folder = folder
+        self.heartbeat = heartbeat
+        self.stale_after = stale_after
+        self.name = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex}"
+        self._path = jvm.org.apache.hadoop.fs.Path(self._dir, self.name)
+        self._stop = threading.Event()
+        self._beat: threading.Thread | None = None
+
+    def _touch(self) -> None:
+        self._fs.setTimes(self._path, int(time.time() * 1000), -1)
+
+    def _beating(self) -> None:
+        while not self._stop.wait(self.heartbeat):
+            self._touch()
 
     def __enter__(self) -> RunLock:
-        if not self._fs.createNewFile(self._path):
-            raise RunInProgressError(f"another run holds {self.path}")
+        self._fs.mkdirs(self._dir)
+        self._fs.createNewFile(self._path)
+        now = time.time() * 1000
+        live = [
+            st.getPath().getName() for st in self._fs.listStatus(self._dir)
+            if now - st.getModificationTime() < self.stale_after * 1000
+        ]
+        if any(other < self.name for other in live if other != self.name):
+            self._fs.delete(self._path, False)
+            raise RunInProgressError(f"another run holds a lock in {self.folder}")
+        self._beat = threading.Thread(target=self._beating, daemon=True)
+        self._beat.start()
         return self
 
     def __exit__(self, *exc) -> None:
+        self._stop.set()
+        if self._beat is not None:
+            self._beat.join()
         self._fs.delete(self._path, False)
 
 
@@ -318,7 +354,7 @@ def daily_order_refresh(spark: SparkSession, folder: str, root: str) -> DataFram
     root_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(root_path)
     master_path, published_path = f"{root}/master", f"{root}/published"
     ledger_path = f"{root}/ledger"
-    with RunLock(spark, f"{root}/_run.lock"):
+    with RunLock(spark, f"{root}/_locks"):
         audits.require_inputs(audits.input_file_check(spark, folder))
         profile = audits.raw_quality_profile(RawTables(spark, folder, extra_columns=True))
         profile.coalesce(1).write.mode("overwrite").parquet(f"{root}/quality_profile")

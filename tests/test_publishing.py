@@ -107,7 +107,37 @@ def test_daily_refresh_returns_success_row(spark, sf0001, scratch):
 
 def test_second_run_cannot_overlap(spark, sf0001, scratch):
     root = os.path.join(scratch, "root")
-    os.makedirs(root)
-    with publishing.RunLock(spark, os.path.join(root, "_run.lock")):
+    with publishing.RunLock(spark, os.path.join(root, "_locks")):
         with pytest.raises(publishing.RunInProgressError):
             publishing.daily_order_refresh(spark, sf0001, root)
+    assert os.listdir(os.path.join(root, "_locks")) == []
+
+
+def test_a_crashed_run_stops_blocking_once_stale(spark, scratch):
+    locks = os.path.join(scratch, "locks")
+    os.makedirs(locks)
+    crashed = os.path.join(locks, "000000000000001-dead")
+    open(crashed, "w").close()
+    os.utime(crashed, (1, 1))
+    with publishing.RunLock(spark, locks, stale_after=60):
+        pass
+    assert os.listdir(locks) == ["000000000000001-dead"]
+
+
+def test_failed_refresh_records_nothing_and_restart_succeeds(spark, sf0001, scratch):
+    import shutil
+    data, root = os.path.join(scratch, "data"), os.path.join(scratch, "root")
+    os.makedirs(data)
+    for f in os.listdir(sf0001):
+        if f != "order_reviews.parquet":
+            shutil.copy(os.path.join(sf0001, f), os.path.join(data, f))
+    from emporium.plans.audits import MissingInputsError
+    with pytest.raises(MissingInputsError):
+        publishing.daily_order_refresh(spark, data, root)
+    assert publishing.read_ledger(spark, os.path.join(root, "ledger")) is None
+    shutil.copy(os.path.join(sf0001, "order_reviews.parquet"), os.path.join(data, "order_reviews.parquet"))
+    first = publishing.daily_order_refresh(spark, data, root).collect()[0]
+    again = publishing.daily_order_refresh(spark, data, root).collect()[0]
+    assert first.status == again.status == "SUCCESS" and again.output_records == 0
+    published = publishing.read_published(spark, os.path.join(root, "published"))
+    assert published.count() == first.total_records
