@@ -76,8 +76,3 @@ def top_k(df: DataFrame, measure: str, key: str, k: int | None) -> DataFrame:
 def sorted_set(c: Column | str) -> Column:
     """Distinct non-NULL values of a group, sorted ascending."""
     return F.array_sort(F.collect_set(_col(c)))
-
-
-def distinct_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Collapse rows equal on ``keys`` (which must determine all other columns)."""
-    return df.dropDuplicates(list(keys))

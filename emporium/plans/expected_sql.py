@@ -44,10 +44,6 @@ def _load(name: str) -> tuple[tuple[str, ...], str]:
     return needs, _expand(text).strip().rstrip(";")
 
 
-def available() -> list[str]:
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
-
-
 def expected_sql(name: str) -> str:
     """The full DuckDB statement for ``name``, with its building blocks inlined."""
     order: list[str] = []

@@ -56,13 +56,4 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for Python-side file access in local mode."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def is_local_fs(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-__all__ = ["shared_root", "job_folder", "materialize", "exists", "local_path", "is_local_fs"]
+__all__ = ["shared_root", "job_folder", "materialize", "exists"]

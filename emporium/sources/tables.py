@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from emporium.session import exists
 from emporium.sources.schemas import RAW_SCHEMAS, RAW_TABLES
 
 
@@ -81,12 +82,6 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return bind_by_name(df, RAW_SCHEMAS[name])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
-
-
 class RawTables:
     """The nine raw tables of one folder, read lazily under declared schemas.
 
@@ -106,7 +101,7 @@ class RawTables:
         if name not in self._cache:
             parquet = table_path(self.folder, name)
             csv = table_path(self.folder, name, "csv")
-            if name in RAW_SCHEMAS and not _exists(self.spark, parquet) and _exists(self.spark, csv):
+            if name in RAW_SCHEMAS and not exists(self.spark, parquet) and exists(self.spark, csv):
                 self._cache[name] = read_csv_table(self.spark, csv, name)
             else:
                 self._cache[name] = read_table(self.spark, self.folder, name, self.extra_columns)
