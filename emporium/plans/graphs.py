@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.operators.graph import bipartite_rank, connected_components
+from emporium.operators.ranking import value_positions
 from emporium.plans import orders as op
 from emporium.sources.tables import RawTables
 
@@ -32,10 +33,19 @@ def copurchase_product_rank(items: DataFrame, damping: float = 0.85, tolerance:
 
     A random shopper moves from a product to one of the orders containing it
     and on to one of that order's products, restarting anywhere with
-    probability 1 - ``damping``; ``score`` is the long-run share of visits.
+    probability 1 - ``damping``; ``score`` is the long-run share of visits and
+    ``rank`` the product's position by score (1 = highest, ties share).
     """
     ranks = bipartite_rank(_copurchase_edges(items), "order_id", "product_id", damping, tolerance)
-    return ranks.select("product_id", F.col("rank").alias("score"))
+    scores = ranks.select("product_id", F.col("rank").alias("score"))
+    # Position 1 is the highest score; equal scores share a position. Positions
+    # come from range-partitioned running counts, not a sort into one task.
+    pos = value_positions(scores, [], "score").select("score", "_n", "_before")
+    total = scores.count()
+    ranked = scores.join(pos, "score")
+    return ranked.select(
+        "product_id", "score",
+        (F.lit(total) - F.col("_before") - F.col("_n") + 1).cast("bigint").alias("rank"))
 
 
 def zip_region_clusters(geo: DataFrame, k: int = 5, seed: int = 7, max_iter: int = 50) -> DataFrame:

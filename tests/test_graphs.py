@@ -55,8 +55,11 @@ def test_components_of_a_long_chain(spark):
 
 def test_rank_matches_power_iteration(spark, sf0001):
     edges = sorted(_edges(sf0001))
-    got = {r.product_id: r.score for r in graphs.copurchase_product_rank(
-        spark.createDataFrame(edges, "order_id string, product_id string"), tolerance=1e-10).collect()}
+    ranked = graphs.copurchase_product_rank(
+        spark.createDataFrame(edges, "order_id string, product_id string"), tolerance=1e-10).collect()
+    got = {row.product_id: row.score for row in ranked}
+    for row in ranked:
+        assert row.rank == 1 + sum(1 for x in ranked if x.score > row.score)
     products = sorted({p for _, p in edges})
     orders = sorted({o for o, _ in edges})
     pi, oi = {p: i for i, p in enumerate(products)}, {o: i for i, o in enumerate(orders)}
