@@ -2,9 +2,8 @@
 
 Jobs that write (the published master table, run ledgers, streaming
 checkpoints) keep their files under the folder the cluster names in
-``spark.checkpoint.dir``, which on a cluster is shared storage. Only when the
-setting is absent (a local session, as in tests) is a fresh folder chosen and
-registered as the checkpoint directory.
+``spark.checkpoint.dir``, which on a cluster is shared storage. Only a local
+session without the setting (as in tests) gets a fresh folder of its own.
 """
 
 from __future__ import annotations
@@ -15,12 +14,23 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+class SharedFolderMissing(RuntimeError):
+    """Raised on a cluster whose session names no ``spark.checkpoint.dir``."""
+
+
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; set one if unset."""
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    A local session without the setting gets a fresh temporary folder; a
+    cluster session without it is an error, because a machine-local folder
+    is not visible to the other machines.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise SharedFolderMissing("set spark.checkpoint.dir to a folder on shared storage")
         root = tempfile.mkdtemp(prefix="emporium-")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
