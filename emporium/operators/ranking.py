@@ -57,18 +57,28 @@ def value_positions(
     keys = list(groups)
 
     def running(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry: dict[tuple, int] = {}
+        # Rows arrive sorted by group, so a group may continue into the next
+        # batch: carry each group's total forward and add it as an offset.
+        carry = pd.DataFrame({**{k: pd.Series(dtype=object) for k in keys}, "_carry": pd.Series(dtype="int64")})
         for pdf in batches:
             if pdf.empty:
                 continue
-            key = pdf[keys].astype(object).where(pdf[keys].notna(), None) if keys else None
-            gid = list(map(tuple, key.to_numpy())) if keys else [()] * len(pdf)
-            local = []
-            for g, n in zip(gid, pdf["_n"].to_numpy()):
-                seen = carry.get(g, 0)
-                local.append(seen)
-                carry[g] = seen + int(n)
-            yield pdf.assign(_local=pd.Series(local, index=pdf.index, dtype="int64"))
+            n = pdf["_n"].astype("int64")
+            if keys:
+                # Object dtype with None for NULL, whatever dtype a batch was given.
+                kdf = pdf[keys].astype(object).where(pdf[keys].notna(), None).assign(_n=n)
+                before = kdf.groupby(keys, dropna=False, sort=False)["_n"].cumsum().astype("int64") - n
+                offset = kdf[keys].merge(carry, on=keys, how="left")["_carry"].fillna(0).astype("int64")
+                totals = kdf.groupby(keys, dropna=False, sort=False)["_n"].sum().rename("_add").reset_index()
+                totals[keys] = totals[keys].astype(object).where(totals[keys].notna(), None)
+                carry = totals.merge(carry, on=keys, how="outer")
+                carry["_carry"] = carry["_carry"].fillna(0).astype("int64") + carry["_add"].fillna(0).astype("int64")
+                carry = carry.drop(columns="_add")
+            else:
+                before = n.cumsum() - n
+                offset = pd.Series(int(carry["_carry"].sum()) if len(carry) else 0, index=pdf.index)
+                carry = pd.DataFrame({"_carry": [int(offset.iloc[0]) + int(n.sum())]})
+            yield pdf.assign(_local=(before.to_numpy() + offset.to_numpy()).astype("int64"))
 
     local = ordered.mapInPandas(running, out_schema)
     totals = ordered.groupBy("_slice", *groups).agg(F.sum("_n").alias("_total"))

@@ -39,3 +39,26 @@ def test_single_value_group(spark):
     df = spark.createDataFrame([("x", 7.0)], "g string, v double")
     r = exact_quantiles(df, ["g"], "v", {"p50": 0.5}).collect()[0]
     assert (r.orders, r.p50) == (1, 7.0)
+
+
+def test_running_counts_carry_across_batches(spark):
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "3")
+    try:
+        rows = _rows(99, n=800)
+        df = spark.createDataFrame(rows, "g string, v double")
+        got = {r.g: r for r in exact_quantiles(df, ["g"], "v", {"p50": 0.5, "p75": 0.75}, 2).collect()}
+        flat = {r.v: (r._n, r._before) for r in value_positions(df.select("v"), [], "v", 2).collect()}
+    finally:
+        spark.conf.set(key, old)
+    by = {}
+    for g, v in rows:
+        if v is not None:
+            by.setdefault(g, []).append(v)
+    for g, vs in by.items():
+        assert got[g].p50 == pytest.approx(float(np.quantile(sorted(vs), 0.5)), abs=1e-9)
+        assert got[g].p75 == pytest.approx(float(np.quantile(sorted(vs), 0.75)), abs=1e-9)
+    values = sorted(v for _, v in rows if v is not None)
+    for v, (n, before) in flat.items():
+        assert before == sum(1 for x in values if x < v) and n == values.count(v)
