@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium import session
+from emporium.session import materialize
 from emporium.functions import exact, features, parsing
 from emporium.plans import orders as op
 from emporium.sources.tables import RawTables
@@ -67,10 +68,12 @@ def daily_item_revenue_stream(
 ) -> DataFrame:
     """Item rows and sales per purchase date, items matched to cleaned orders.
 
-    The orders side is a static table joined to every micro-batch.
+    The orders side is a static lookup joined to every micro-batch; it is
+    cleaned, de-duplicated and checkpointed once per run, so batches read the
+    lookup instead of recomputing it.
     """
     use_disk_state(spark)
-    dates = (
+    dates = materialize(
         op.clean_orders(RawTables(spark, folder).shop_orders)
         .filter(F.col("order_purchase_timestamp").isNotNull())
         .select("order_id", F.to_date("order_purchase_timestamp").alias("purchase_date"))
