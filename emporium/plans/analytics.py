@@ -88,13 +88,14 @@ def category_monthly_revenue(t: RawTables) -> DataFrame:
     )
 
 
-def _delivered(t: RawTables) -> DataFrame:
+def delivered_orders(t: RawTables) -> DataFrame:
+    """Distinct cleaned orders with status 'delivered' and known delivery days."""
     return distinct_orders(t).filter(
         (F.col("order_status") == "delivered") & F.col("delivery_days").isNotNull())
 
 
 def delivery_time_by_state(t: RawTables) -> DataFrame:
-    o = _delivered(t).join(t.customers.select("customer_id", "customer_state"), "customer_id", "left")
+    o = delivered_orders(t).join(t.customers.select("customer_id", "customer_state"), "customer_id", "left")
     agg = o.groupBy("customer_state").agg(
         F.count(F.lit(1)).alias("delivered_orders"),
         F.sum("delivery_days").alias("_days"),
@@ -115,7 +116,7 @@ def _order_sellers(t: RawTables) -> DataFrame:
 def seller_customer_state_flows(t: RawTables) -> DataFrame:
     sellers = t.sellers.select("seller_id", "seller_state")
     states = _order_sellers(t).join(sellers, "seller_id", "left").select("order_id", "seller_state").distinct()
-    o = _delivered(t).join(t.customers.select("customer_id", "customer_state"), "customer_id", "left")
+    o = delivered_orders(t).join(t.customers.select("customer_id", "customer_state"), "customer_id", "left")
     joined = states.join(o.select("order_id", "customer_state", "delivery_days"), "order_id", "inner")
     agg = joined.groupBy("seller_state", "customer_state").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("delivery_days").alias("_days"))
@@ -394,7 +395,7 @@ def seller_delivery_performance(t: RawTables) -> DataFrame:
     ``avg_days_late`` is the mean of calendar days past the estimate over the
     seller's late orders.
     """
-    o = _delivered(t).select(
+    o = delivered_orders(t).select(
         "order_id", "delivery_days", "is_late",
         F.datediff(F.to_date("order_delivered_customer_date"),
                    F.to_date("order_estimated_delivery_date")).alias("_late_days"))

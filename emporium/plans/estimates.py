@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.operators.sketches import bernoulli_sample, heavy_hitters
-from emporium.plans.analytics import _delivered, distinct_orders
+from emporium.plans.analytics import delivered_orders, distinct_orders
 from emporium.sources.tables import RawTables
 
 QUANTILE_ACCURACY = 10_000
@@ -20,7 +20,7 @@ DISTINCT_RSD = 0.01
 
 def approx_delivery_quantiles(t: RawTables) -> DataFrame:
     """Median and 90th percentile of delivery days per customer state (rank error <= n/10,000)."""
-    o = _delivered(t).join(t.customers.select("customer_id", "customer_state"), "customer_id", "left")
+    o = delivered_orders(t).join(t.customers.select("customer_id", "customer_state"), "customer_id", "left")
     q = F.percentile_approx("delivery_days", [0.5, 0.9], QUANTILE_ACCURACY)
     agg = o.groupBy("customer_state").agg(F.count(F.lit(1)).alias("orders"), q.alias("_q"))
     return agg.select("customer_state", "orders",
