@@ -93,3 +93,15 @@ def test_regions_are_nearest_centres(spark, sf001):
     for r in rows:
         best = min(centres, key=lambda c: dist(r.geo_lat, r.geo_lng, c))
         assert dist(r.geo_lat, r.geo_lng, best) >= dist(r.geo_lat, r.geo_lng, next(c for c in centres if c[0] == r.region)) - 1e-6
+
+
+def test_region_centres_are_member_means(spark, sf001):
+    rows = graphs.zip_region_clusters_job(spark, sf001).collect()
+    members = {}
+    for r in rows:
+        members.setdefault((r.region, r.region_lat, r.region_lng), []).append(
+            (r.geo_lng * np.cos(np.radians(r.geo_lat)), r.geo_lat))
+    for (region, lat, lng), pts in members.items():
+        xs, ys = zip(*pts)
+        assert np.mean(ys) == pytest.approx(lat, abs=1e-3)
+        assert np.mean(xs) == pytest.approx(lng * np.cos(np.radians(lat)), abs=1e-3)
