@@ -39,7 +39,8 @@ REPURCHASE_TRAIN_END = dt.datetime(2023, 1, 1)
 REPURCHASE_WINDOW_DAYS = 180
 FORECAST_START = dt.date(2023, 10, 2)
 FORECAST_WEEKS = 13
-LEVEL_WEEKS = 8
+LEVEL_WEEKS = 26
+SHAPE_BASE_WEEKS = 8
 
 # Accented letters folded to plain ones for review text (lower case only).
 ACCENTED = "áàâãäéèêëíìîïóòôõöúùûüçñ"
@@ -213,7 +214,9 @@ def negative_review_model(t: RawTables) -> DataFrame:
     score = ex.filter(F.col("purchased_at") >= _ts(SPLIT))
     numeric = ["days", "undelivered", "late", "late_days", "late_days_pos", "installments", "n_items",
                "log_price", "log_freight", "n_sellers", "promised_days"]
-    out = _classify(train, score, ["order_status", "pay_type", "state"], numeric, "label", 0.01, "negative_review")
+    # Customer state adds many sparse columns and little signal here; leaving it
+    # out and regularising more keeps small samples from overfitting.
+    out = _classify(train, score, ["order_status", "pay_type"], numeric, "label", 0.05, "negative_review")
     return out.select("order_id", F.col("p").alias("p_negative"))
 
 
@@ -288,12 +291,12 @@ def customer_repurchase_model(t: RawTables) -> DataFrame:
 def category_demand_forecast(t: RawTables) -> DataFrame:
     """Weekly items per English category for the 13 weeks after the cutoff.
 
-    forecast = category level × week shape. The level is the category's mean
-    weekly items over the last 8 training weeks (weeks without sales count
-    as 0). The shape is the ratio, over all categories together, of items in
-    the same week one year earlier to the mean of the 8 weeks before that
-    year's cutoff, so the late-November peak carries over. Everything is a
-    groupBy or a join over (category, week) counts.
+    forecast = category level × week shape. The level is the category's median
+    weekly items over the last 26 training weeks (weeks without sales count
+    as 0); a median suits the absolute error forecasts are judged by, and
+    sparse categories. The shape is the ratio, over all categories together,
+    of items in the same week one year earlier to the mean of the 8 weeks
+    before that year's cutoff, so the late-November peak carries over.
     """
     items = op.clean_items(t.order_items).select("order_id", "product_id")
     weeks = distinct_orders(t).filter(F.col("order_purchase_timestamp").isNotNull()).select(
@@ -306,25 +309,27 @@ def category_demand_forecast(t: RawTables) -> DataFrame:
         "product_category_name_english", "week_start").agg(F.sum("items").alias("items"))
     start = F.lit(FORECAST_START)
     train = sold.filter(F.col("week_start") < start)
-    level_from = FORECAST_START - dt.timedelta(weeks=LEVEL_WEEKS)
-    level = (
-        train.filter(F.col("week_start") >= F.lit(level_from))
-        .groupBy("product_category_name_english").agg((F.sum("items") / LEVEL_WEEKS).alias("level"))
-    )
     seen = train.select("product_category_name_english").distinct()
-    levels = seen.join(level, "product_category_name_english", "left").fillna({"level": 0.0})
+    # Level: median weekly items over the last LEVEL_WEEKS training weeks, a
+    # week without sales counting as 0. Each median covers exactly
+    # LEVEL_WEEKS values, so gathering them per category is bounded.
+    recent = F.array(*[F.lit(FORECAST_START - dt.timedelta(weeks=k)) for k in range(1, LEVEL_WEEKS + 1)])
+    grid = seen.select("product_category_name_english", F.explode(recent).alias("week_start"))
+    filled = grid.join(train, ["product_category_name_english", "week_start"], "left").fillna({"items": 0})
+    levels = filled.groupBy("product_category_name_english").agg(
+        F.median(F.col("items").cast("double")).alias("level"))
     last_year = FORECAST_START - dt.timedelta(weeks=52)
     totals = sold.groupBy("week_start").agg(F.sum("items").alias("total"))
-    base_from = last_year - dt.timedelta(weeks=LEVEL_WEEKS)
+    base_from = last_year - dt.timedelta(weeks=SHAPE_BASE_WEEKS)
     horizon = [FORECAST_START + dt.timedelta(weeks=i) for i in range(FORECAST_WEEKS)]
     previous = [w - dt.timedelta(weeks=52) for w in horizon]
     # The shape needs weekly totals of the horizon's weeks one year back and of
-    # the 8 weeks before that: at most 21 numbers, bounded by the parameters.
+    # the SHAPE_BASE_WEEKS before that: a number of rows bounded by the parameters.
     wanted = totals.filter(
         ((F.col("week_start") >= F.lit(base_from)) & (F.col("week_start") < F.lit(last_year)))
         | F.col("week_start").isin(previous)).collect()
     by_week = {r["week_start"]: r["total"] for r in wanted}
-    base = sum(v for w, v in by_week.items() if base_from <= w < last_year) / LEVEL_WEEKS
+    base = sum(v for w, v in by_week.items() if base_from <= w < last_year) / SHAPE_BASE_WEEKS
     shape = [(by_week[p] / base) if base > 0 and p in by_week else 1.0 for p in previous]
     weeks = F.array(*[F.struct(F.lit(w).alias("week_start"), F.lit(float(x)).alias("shape"))
                       for w, x in zip(horizon, shape)])

@@ -1,4 +1,4 @@
-"""Held-out quality of the models against simple baselines, at sf0.1."""
+"""Held-out quality of the models against simple baselines, at sf0.01 and sf0.1."""
 
 import datetime as dt
 import math
@@ -17,9 +17,9 @@ from emporium.sources.tables import RawTables
 SPLIT = pd.Timestamp(2023, 7, 1)
 
 
-@pytest.fixture(scope="module")
-def sf01():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+@pytest.fixture(scope="module", params=["sf0.01", "sf0.1"])
+def sf01(request):
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
 
 
 def _logloss(y, p):
