@@ -241,15 +241,24 @@ def customer_rfm_segments(t: RawTables) -> DataFrame:
         F.round("_money", 2).alias("_m2"),
         F.lit(n).cast("bigint").alias("_n"),
     )
+    # All three metrics are ranked in one pass: stacked as (metric, value)
+    # rows, with the metric as the group. Doubles hold every value exactly
+    # (whole days, order counts, 2-decimal money), so equal values stay equal.
+    stacked = per.select(F.explode(F.array(
+        F.struct(F.lit("r").alias("metric"), F.col("recency_days").cast("double").alias("value")),
+        F.struct(F.lit("f").alias("metric"), F.col("frequency").cast("double").alias("value")),
+        F.struct(F.lit("m").alias("metric"), F.col("_m2").cast("double").alias("value")),
+    )).alias("s")).select("s.metric", "s.value")
+    pos = value_positions(stacked, ["metric"], "value")
     scored = per
-    for col, name, larger in (("recency_days", "r_score", True), ("frequency", "f_score", False),
-                              ("_m2", "m_score", False)):
-        pos = value_positions(per.select(col), [], col).select(col, "_n", "_before").withColumnRenamed(
-            "_n", "_same")
-        scored = scored.join(pos, col, "left")
+    for metric, col, name, larger in (("r", "recency_days", "r_score", True), ("f", "frequency", "f_score", False),
+                                      ("m", "_m2", "m_score", False)):
+        p = pos.filter(F.col("metric") == metric).select(
+            F.col("value").alias("_v"), F.col("_n").alias("_same"), "_before")
+        scored = scored.join(p, F.col(col).cast("double") == F.col("_v"), "left")
         beyond = (F.col("_n") - F.col("_before") - F.col("_same")) if larger else F.col("_before")
         scored = scored.withColumn(name, (F.floor(beyond * 5 / F.col("_n")) + 1).cast("int")).drop(
-            "_before", "_same")
+            "_v", "_before", "_same")
     return scored.select(
         "customer_unique_id", F.col("recency_days").cast("int").alias("recency_days"), "frequency",
         F.col("_m2").cast("double").alias("monetary"), "r_score", "f_score", "m_score")
