@@ -7,8 +7,9 @@
     python -m emporium profile --input RAW [--output DIR]
     python -m emporium query NAME --input RAW [--output DIR] [--show N]
 
-The session comes from ``SparkSession.builder.getOrCreate()``, so settings
-are given the usual way (``spark-submit --conf ...``).
+The session comes from ``SparkSession.builder.getOrCreate()`` with the web UI
+switched off, so other settings are given the usual way
+(``spark-submit --conf ...``).
 """
 
 from __future__ import annotations
@@ -71,7 +72,9 @@ def _emit(df: DataFrame, output: str | None, show: int = 20) -> None:
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     args = _parser().parse_args(argv)
-    spark = spark or SparkSession.builder.appName(f"emporium-{args.command}").getOrCreate()
+    # Batch runs keep Spark's web UI off; stage and task times are in the event log.
+    spark = spark or (SparkSession.builder.appName(f"emporium-{args.command}")
+                      .config("spark.ui.enabled", "false").getOrCreate())
     if args.command == "refresh":
         _emit(publishing.daily_order_refresh(spark, args.input, args.output), None)
     elif args.command == "etl":
