@@ -424,6 +424,37 @@ def seller_delivery_performance(t: RawTables) -> DataFrame:
     )
 
 
+def category_review_scores(t: RawTables) -> DataFrame:
+    """Review scores per English product category.
+
+    Orders are distinct cleaned orders whose latest review has a valid
+    score; an order counts once for every category among its items
+    (categories from clean_products, NULL for items without a known product).
+    Per category: orders, mean score (2 decimals) and the share of orders
+    scored 1 or 2 (1 decimal). Items are reduced to distinct (order, product)
+    pairs before the product join, so a hot product costs one row per order.
+    """
+    scores = op.latest_order_review(t.order_reviews).filter(F.col("review_score").isNotNull()).select(
+        "order_id", "review_score")
+    orders_scored = distinct_orders(t).select("order_id").join(scores, "order_id", "inner")
+    pairs = t.order_items.select("order_id", "product_id").distinct()
+    cats = op.clean_products(t.products, t.category_translation).select(
+        "product_id", "product_category_name_english")
+    order_cats = pairs.join(cats, "product_id", "left").select(
+        "order_id", "product_category_name_english").distinct()
+    joined = order_cats.join(orders_scored, "order_id", "inner")
+    agg = joined.groupBy("product_category_name_english").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("review_score").alias("_s"),
+        F.count_if(F.col("review_score") <= 2).alias("_neg"),
+    )
+    return agg.select(
+        "product_category_name_english", "orders",
+        exact.ratio("_s", "orders", 2).alias("avg_score"),
+        exact.pct("_neg", "orders", 1).alias("negative_pct"),
+    )
+
+
 # Jobs over a folder of raw tables.
 
 def monthly_order_kpis_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -512,3 +543,7 @@ def review_response_hours_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def seller_delivery_performance_job(spark: SparkSession, folder: str) -> DataFrame:
     return seller_delivery_performance(RawTables(spark, folder))
+
+
+def category_review_scores_job(spark: SparkSession, folder: str) -> DataFrame:
+    return category_review_scores(RawTables(spark, folder))

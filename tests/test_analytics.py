@@ -27,6 +27,7 @@ JOBS = {
     "payment_type_mix_by_month": analytics.payment_type_mix_by_month_job,
     "review_response_hours": analytics.review_response_hours_job,
     "seller_delivery_performance": analytics.seller_delivery_performance_job,
+    "category_review_scores": analytics.category_review_scores_job,
 }
 
 
