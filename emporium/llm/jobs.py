@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emporium.llm.near_duplicates import near_duplicate_groups
 from emporium.llm.pieces import encode_documents
 from emporium.llm.secret_scan import PATTERNS, find_secrets
 
@@ -44,3 +45,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         return F.size(F.filter("fixed", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     return found.select("doc_id", *map(count, PATTERNS), F.sha2(listed("fixed"), 256).alias("base_sha256"), listed("secrets").alias("spans"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every document, on shingles of four words."""
+    return near_duplicate_groups(documents(spark, folder), width=4)
