@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emporium.llm.contamination import contaminated_passages
 from emporium.llm.near_duplicates import near_duplicate_groups
 from emporium.llm.pieces import encode_documents
 from emporium.llm.secret_scan import PATTERNS, find_secrets
@@ -50,3 +51,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document, on shingles of four words."""
     return near_duplicate_groups(documents(spark, folder), width=4)
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item or an edited copy of one, with the place and score."""
+    return contaminated_passages(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
