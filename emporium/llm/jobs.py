@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from emporium.llm.contamination import contaminated_passages
 from emporium.llm.near_duplicates import near_duplicate_groups
 from emporium.llm.pieces import encode_documents
+from emporium.llm.quality import fit_scorer, quality_score
 from emporium.llm.secret_scan import PATTERNS, find_secrets
 
 
@@ -56,3 +57,10 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item or an edited copy of one, with the place and score."""
     return contaminated_passages(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability that a document is prose rather than junk, and whether it is kept."""
+    docs = documents(spark, folder).select("doc_id", "text")
+    scored = docs.select("doc_id", quality_score(F.col("text"), fit_scorer(docs)).alias("score"))
+    return scored.withColumn("kept", F.col("score") >= 0.5)

@@ -26,7 +26,8 @@ from emporium.operators.graph import connected_components
 from emporium.session import materialize
 
 COLLECTIONS, IN_EACH = 16, 3
-SALTS = mix(np.arange(1, COLLECTIONS * IN_EACH + 1, dtype=np.uint64))
+#: Odd multipliers: each orders the (already mixed) shingle hashes in another way.
+FACTORS = mix(np.arange(1, COLLECTIONS * IN_EACH + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def shingle_set(text: str | None, width: int) -> np.ndarray:
@@ -36,7 +37,8 @@ def shingle_set(text: str | None, width: int) -> np.ndarray:
 
 def _collection_keys(shingles: np.ndarray) -> np.ndarray:
     """One key per collection: a hash of its minhashes."""
-    least = np.array([mix(shingles ^ salt).min() for salt in SALTS]).reshape(COLLECTIONS, IN_EACH)
+    product = np.empty_like(shingles)
+    least = np.array([np.multiply(shingles, f, out=product).min() for f in FACTORS]).reshape(COLLECTIONS, IN_EACH)
     key = np.arange(COLLECTIONS, dtype=np.uint64)
     for column in least.T:
         key = mix(key ^ column)
@@ -61,7 +63,7 @@ def signatures(docs: DataFrame, width: int) -> DataFrame:
         for text in texts:
             s = shingle_set(text, width)
             if len(s):
-                whole = [int(mix(s).sum().view(np.int64)), int(mix(s ^ SALTS[0]).sum().view(np.int64))]
+                whole = [int(mix(s).sum().view(np.int64)), int(mix(s ^ FACTORS[0]).sum().view(np.int64))]
                 rows.append((len(s), whole, _collection_keys(s)))
             else:
                 rows.append((0, None, None))
