@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.llm.contamination import contaminated_passages
+from emporium.llm.languages import fit_languages, language
 from emporium.llm.near_duplicates import near_duplicate_groups
 from emporium.llm.pieces import encode_documents
 from emporium.llm.quality import fit_scorer, quality_score
@@ -64,3 +65,12 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = documents(spark, folder).select("doc_id", "text")
     scored = docs.select("doc_id", quality_score(F.col("text"), fit_scorer(docs)).alias("score"))
     return scored.withColumn("kept", F.col("score") >= 0.5)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document; a quarter of the documents is held out from learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    docs = documents(spark, folder).select("doc_id", "text", "lang", held_out.alias("held_out"))
+    model = fit_languages(docs.filter(~F.col("held_out")), piece_model())
+    found = docs.select("doc_id", "held_out", language(F.col("text"), model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
