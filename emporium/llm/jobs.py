@@ -13,6 +13,7 @@ from emporium.llm.near_duplicates import near_duplicate_groups
 from emporium.llm.pieces import encode_documents
 from emporium.llm.quality import fit_scorer, quality_score
 from emporium.llm.secret_scan import PATTERNS, find_secrets
+from emporium.llm.toxicity import fit_toxicity, toxicity
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,3 +75,13 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = fit_languages(docs.filter(~F.col("held_out")), piece_model())
     found = docs.select("doc_id", "held_out", language(F.col("text"), model).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document; a fifth of the documents is held out from learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    docs = documents(spark, folder).select("doc_id", "text", held_out.alias("held_out"))
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
+    model = fit_toxicity(docs.filter(~F.col("held_out")).join(labels, "doc_id"))
+    scored = docs.select("doc_id", "held_out", toxicity(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
