@@ -12,6 +12,7 @@ from emporium.llm.languages import fit_languages, language
 from emporium.llm.near_duplicates import near_duplicate_groups
 from emporium.llm.pieces import encode_documents
 from emporium.llm.quality import fit_scorer, quality_score
+from emporium.llm.repeated_text import without_repeats
 from emporium.llm.secret_scan import PATTERNS, find_secrets
 from emporium.llm.toxicity import fit_toxicity, toxicity
 
@@ -85,3 +86,16 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = fit_toxicity(docs.filter(~F.col("held_out")).join(labels, "doc_id"))
     scored = docs.select("doc_id", "held_out", toxicity(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once passages that stand earlier in the corpus are removed."""
+    cleaned = without_repeats(documents(spark, folder).select("doc_id", "text"))
+    lengths = F.transform("removed", lambda s: s["stop"] - s["start"])
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        F.aggregate(lengths, F.lit(0).cast("bigint"), lambda total, n: total + n).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
