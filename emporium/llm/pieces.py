@@ -136,8 +136,10 @@ class PrefixEncoder:
         return self.library.decode(np.frombuffer(ids, "<u4").tolist())
 
 
-#: A Python worker builds the tables of a model once and keeps them for its next tasks.
-encoder = lru_cache(maxsize=2)(PrefixEncoder)
+@lru_cache(maxsize=2)
+def encoder(model: bytes) -> PrefixEncoder:
+    """A Python worker builds the tables of a model once and keeps them for its next tasks."""
+    return PrefixEncoder(model)
 
 
 def _model_bytes(path: str) -> bytes:
