@@ -23,23 +23,24 @@ from pyspark.sql import functions as F
 
 from emporium.llm.hashing import range_hashes, window_hashes
 from emporium.llm.suffixes import repeats
-from emporium.session import materialize
+from emporium.session import job_folder
 
 LENGTH, ANCHOR_BYTES = 100, 32
 #: Text that is suffix-sorted at a time.
-BATCH_BYTES = 1_000_000
+BATCH_BYTES = 150_000
 #: Anchors with more differing stretches are not gathered in one task; their strings are compared by hash.
 GATHERED_STRETCHES = 5_000
+STRETCH = ("start", "stop", "anchor", "stretch")
 
 
 def text_bytes(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
 
 
-def stretches(raw: np.ndarray) -> pd.DataFrame:
-    """One row per anchor: ``start`` and ``stop`` of its stretch, and hashes of the anchor and the stretch."""
+def stretches(raw: np.ndarray) -> dict[str, np.ndarray]:
+    """One entry per anchor: ``start`` and ``stop`` of its stretch, and hashes of the anchor and the stretch."""
     if len(raw) < LENGTH:
-        return pd.DataFrame({"start": [], "stop": [], "anchor": [], "stretch": []}, dtype=np.int64)
+        return dict.fromkeys(STRETCH, np.zeros(0, np.int64))
     hashes = window_hashes(raw, ANCHOR_BYTES)
     least, where = hashes, np.arange(len(hashes))
     reach, wanted = 1, LENGTH - ANCHOR_BYTES + 1
@@ -51,14 +52,22 @@ def stretches(raw: np.ndarray) -> pd.DataFrame:
     start = np.flatnonzero(np.append(True, where[1:] != where[:-1]))
     stop = np.append(start[1:], len(where)) - 1 + LENGTH
     whole = range_hashes(raw, start, stop)
-    return pd.DataFrame({"start": start, "stop": stop, "anchor": hashes[where[start]].view(np.int64), "stretch": whole.view(np.int64)})
+    return dict(zip(STRETCH, (start, stop, hashes[where[start]].view(np.int64), whole.view(np.int64))))
+
+
+def _written(rows: DataFrame) -> DataFrame:
+    """``rows`` from a table in the shared folder; its columns take half the room of a checkpoint."""
+    path = job_folder(rows.sparkSession, "repeated_text")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
 
 
 def _all_stretches(docs: DataFrame) -> DataFrame:
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                yield stretches(text_bytes(text)).assign(doc_id=doc_id)
+            found = [stretches(text_bytes(text)) for text in batch["text"]]
+            columns = {name: np.concatenate([f[name] for f in found]) for name in STRETCH}
+            yield pd.DataFrame(columns | {"doc_id": np.repeat(batch["doc_id"].to_numpy(), [len(f["start"]) for f in found])})
 
     return docs.mapInPandas(find, "start int, stop int, anchor bigint, stretch bigint, doc_id bigint")
 
@@ -111,10 +120,14 @@ def _by_hash(strings: DataFrame) -> DataFrame:
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc_id, start, value in zip(batch["doc_id"], batch["start"], batch["value"]):
-                raw = np.frombuffer(value, np.uint8)
-                one, two = window_hashes(raw, LENGTH), window_hashes(raw, LENGTH - 1)[:-1]
-                yield pd.DataFrame({"one": one.view(np.int64), "two": two.view(np.int64), "doc_id": doc_id, "start": start + np.arange(len(one))})
+            sizes = batch["value"].map(len).to_numpy() - LENGTH + 1
+            raw = np.frombuffer(b"".join(batch["value"]), np.uint8)
+            before = np.cumsum(sizes + LENGTH - 1) - (sizes + LENGTH - 1)
+            offset = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            start = np.repeat(before, sizes) + offset
+            one, two = range_hashes(raw, start, start + LENGTH), range_hashes(raw, start, start + LENGTH - 1)
+            at = np.repeat(batch["start"].to_numpy(), sizes) + offset
+            yield pd.DataFrame({"one": one.view(np.int64), "two": two.view(np.int64), "doc_id": np.repeat(batch["doc_id"].to_numpy(), sizes), "start": at})
 
     found = strings.mapInPandas(windows, "one bigint, two bigint, doc_id bigint, start int")
     place = F.struct("doc_id", "start")
@@ -129,10 +142,10 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     every = _all_stretches(docs)
     shared = every.groupBy("anchor").agg(F.count("*").alias("n"), F.min("stretch").alias("low"), F.max("stretch").alias("high"))
     shared = shared.filter("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("differ"))
-    repeated = materialize(every.join(shared, "anchor"))
+    repeated = _written(every.join(shared, "anchor"))
 
     place = F.struct("doc_id", "start", "stop")
-    first = materialize(repeated.groupBy("anchor", "stretch").agg(F.min(place).alias("first"), F.first("differ").alias("differ"), F.count("*").alias("n")))
+    first = _written(repeated.groupBy("anchor", "stretch").agg(F.min(place).alias("first"), F.first("differ").alias("differ"), F.count("*").alias("n")))
     copies = repeated.join(first.filter("n > 1").select("anchor", "stretch", "first"), ["anchor", "stretch"])
     copies = copies.filter(place != F.col("first")).select("doc_id", "start", "stop")
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 
-SHARD_BYTES = 200_000
+SHARD_BYTES = 40_000
 
 
 class Shard:
