@@ -123,7 +123,8 @@ def _tests(given: Column) -> Column:
         uneven = upper_tail((chi - (size - 1)) / F.sqrt(2 * (size - 1) * (n - 1) / n))
         run = 2 * upper_tail(F.abs(seen["turns"] - (n - 1) / 2) / (F.sqrt(n - 1) / 2))
         lag = 2 * upper_tail(F.abs(seen["serial"]) / F.sqrt(n - 1))
-        agree = F.greatest(F.lit(TEXT_COINCIDENCE), 2 / size)
+        # Structured numbers agree at least twice as often as random digits.
+        agree = F.when(size >= 26, F.lit(TEXT_COINCIDENCE)).otherwise(2 / size)
         pairs = n * (n - 1) / 2
         fewer = (pairs * agree - (seen["squares"] - n) / 2) / F.sqrt(pairs * agree * (1 - agree))
         return F.struct(F.least(F.lit(1.0), 3 * F.least(uneven, run, lag)).alias("random_p"), upper_tail(fewer).alias("text_p"))

@@ -26,7 +26,7 @@ from emporium.llm.hashing import mix
 #: Places of the further characters of a subsequence: four with up to two in between, or five to eight in a row.
 PATTERNS = [(a, b, c) for a in (1, 2, 3) for b in range(a + 1, a + 4) for c in range(b + 1, b + 4) if c <= 5]
 PATTERNS += [tuple(range(1, n)) for n in (5, 6, 7, 8)]
-DECAY = 0.6
+DECAY = 0.85
 FEATURE_BITS = 20
 FACTORS = mix(np.arange(1, 9, dtype=np.uint64)) | np.uint64(1)
 LANDMARKS = 240
