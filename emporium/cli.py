@@ -43,6 +43,7 @@ def _parser() -> argparse.ArgumentParser:
     r = sub.add_parser("refresh", help="check inputs, profile, batch, publish, check")
     r.add_argument("--input", required=True)
     r.add_argument("--output", required=True)
+    r.add_argument("--full", action="store_true", help="publish every month anew, as after late orders")
     e = sub.add_parser("etl", help="write the master table partitioned by purchase month")
     e.add_argument("--input", required=True)
     e.add_argument("--output", required=True)
@@ -76,7 +77,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     spark = spark or (SparkSession.builder.appName(f"emporium-{args.command}")
                       .config("spark.ui.enabled", "false").getOrCreate())
     if args.command == "refresh":
-        _emit(publishing.daily_order_refresh(spark, args.input, args.output), None)
+        _emit(publishing.daily_order_refresh(spark, args.input, args.output, full=args.full), None)
     elif args.command == "etl":
         _emit(publishing.order_etl_run(spark, args.input, args.output, args.reports), None)
     elif args.command in ("publish", "check"):

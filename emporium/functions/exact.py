@@ -43,7 +43,7 @@ def ratio(num: Column | str, den: Column | str, digits: int) -> Column:
     s = _col(num).cast("decimal(38,0)")
     n = _col(den).cast("decimal(38,0)")
     scale = 10 ** digits
-    q = F.floor((F.abs(s) * (2 * scale) + n) / (n * 2))
+    q = F.call_function("div", F.abs(s) * (2 * scale) + n, n * 2)
     return F.when(n != 0, (F.signum(s) * q / scale).cast("double"))
 
 

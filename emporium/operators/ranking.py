@@ -43,8 +43,7 @@ def value_positions(
     """
     groups = list(groups)
     spark = df.sparkSession
-    # The reduced counts are read three times (range sample, running counts,
-    # slice totals); writing them once avoids recomputing the input plan.
+    # The reduced counts are read twice (range sample, running counts); writing them once avoids recomputing the input plan.
     counts = materialize(df.filter(F.col(value).isNotNull()).groupBy(*groups, value).agg(
         F.count(F.lit(1)).alias("_n")))
     parts = _slices(int(spark.conf.get("spark.sql.shuffle.partitions")), slices)
@@ -80,8 +79,10 @@ def value_positions(
                 carry = pd.DataFrame({"_carry": [int(offset.iloc[0]) + int(n.sum())]})
             yield pdf.assign(_local=(before.to_numpy() + offset.to_numpy()).astype("int64"))
 
-    local = ordered.mapInPandas(running, out_schema)
-    totals = ordered.groupBy("_slice", *groups).agg(F.sum("_n").alias("_total"))
+    # Range bounds are sampled anew whenever the plan runs, so the slices are
+    # written once and both branches of the join below read that table.
+    local = materialize(ordered.mapInPandas(running, out_schema))
+    totals = local.groupBy("_slice", *groups).agg(F.sum("_n").alias("_total"))
     w = Window.partitionBy(*groups).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("_offset", F.coalesce(F.sum("_total").over(w), F.lit(0)))
     o = offsets.alias("o")

@@ -1,8 +1,7 @@
 """Approximate and sampling operators with bounded memory per task.
 
-* :func:`heavy_hitters` keeps a Misra-Gries style summary: each task counts
-  its own slice and keeps only its ``capacity`` largest counters; summaries
-  are merged by summing. Estimates never exceed the true count and fall
+* :func:`heavy_hitters` keeps a Misra-Gries summary: each task counts its own
+  slice in at most ``capacity`` counters, and summaries are merged by summing. Estimates never exceed the true count and fall
   short by at most ``N / (capacity + 1)``, however the rows are split.
 * :func:`bernoulli_sample` keeps each row independently with the fraction of
   its stratum.
@@ -24,6 +23,13 @@ def heavy_hitters(df: DataFrame, key: str, capacity: int = 1000) -> DataFrame:
     Only keys among a task's ``capacity`` largest counters leave the task, so
     the shuffle carries at most ``capacity`` rows per task.
     """
+    def reduced(counts: Counter) -> Counter:
+        # What the largest dropped counter holds is taken from all, so each unit
+        # that a key loses is matched by one of ``capacity`` other keys.
+        top = counts.most_common(capacity + 1)
+        excess = top[capacity][1] if len(top) > capacity else 0
+        return Counter({k: n - excess for k, n in top if n > excess})
+
     schema = f"{key} string, estimate long"
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -31,8 +37,8 @@ def heavy_hitters(df: DataFrame, key: str, capacity: int = 1000) -> DataFrame:
         for pdf in batches:
             counts.update(pdf[key].value_counts(dropna=True).to_dict())
             if len(counts) > 4 * capacity:
-                counts = Counter(dict(counts.most_common(capacity)))
-        top = counts.most_common(capacity)
+                counts = reduced(counts)
+        top = reduced(counts).items()
         yield pd.DataFrame({key: [k for k, _ in top], "estimate": [int(v) for _, v in top]},
                            columns=[key, "estimate"])
 

@@ -237,7 +237,7 @@ def review_text_sentiment_model(reviews: DataFrame) -> DataFrame:
     stages = [
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{N}]+", minTokenLength=1),
         HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 18),
-        IDF(inputCol="tf", outputCol="features", minDocFreq=2),
+        IDF(inputCol="tf", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=0.1, maxIter=100),
     ]
     model = fit_saved(Pipeline(stages=stages), train, "review_text")
@@ -315,7 +315,10 @@ def category_demand_forecast(t: RawTables) -> DataFrame:
     # LEVEL_WEEKS values, so gathering them per category is bounded.
     recent = F.array(*[F.lit(FORECAST_START - dt.timedelta(weeks=k)) for k in range(1, LEVEL_WEEKS + 1)])
     grid = seen.select("product_category_name_english", F.explode(recent).alias("week_start"))
-    filled = grid.join(train, ["product_category_name_english", "week_start"], "left").fillna({"items": 0})
+    # Products without a category have a history too, so NULL matches NULL.
+    same = grid["product_category_name_english"].eqNullSafe(train["product_category_name_english"])
+    filled = grid.join(train, same & (grid["week_start"] == train["week_start"]), "left").select(
+        grid["product_category_name_english"], F.coalesce("items", F.lit(0)).alias("items"))
     levels = filled.groupBy("product_category_name_english").agg(
         F.median(F.col("items").cast("double")).alias("level"))
     last_year = FORECAST_START - dt.timedelta(weeks=52)

@@ -188,9 +188,16 @@ def incremental_master_publish(
     published_path: str,
     ledger_path: str,
     input_path: str = "",
+    full: bool = False,
+    check_all: bool = False,
 ) -> DataFrame:
     """Republish since the last successful run and append one ledger row.
 
+    ``full`` replaces the whole output, which also publishes late rows of old
+    months and new rows without a purchase time. ``check_all`` compares every
+    month with the master before the run counts as successful, not only the
+    rewritten ones.
+
     Returns the published rows after the run.
     """
     started = time.time()
@@ -199,18 +206,17 @@ def incremental_master_publish(
     ts = F.col("order_purchase_timestamp")
 
     summary = master.agg(F.count(F.lit(1)).alias("n"), F.max(ts).alias("newest")).collect()[0]
-    if not had_success:
+    if full or not had_success:
         written = write_partitioned(master, published_path)
         new_mark = summary["newest"]
         months: list[tuple[int, int]] | None = None
     else:
-        if mark is None:
-            months = []
-        else:
-            # Months are bounded by the calendar, so the list may reach the Spark driver.
-            changed = purchased_after(master.filter(_month_floor_filter(mark)), mark)
-            months = [(r["purchase_year"], r["purchase_month"])
-                      for r in changed.select(*PARTITION_COLUMNS).distinct().collect()]
+        # A success without a mark published no timed row: all of them are new.
+        changed = (master.filter(ts.isNotNull()) if mark is None
+                   else purchased_after(master.filter(_month_floor_filter(mark)), mark))
+        # Months are bounded by the calendar, so the list may reach the Spark driver.
+        months = [(r["purchase_year"], r["purchase_month"])
+                  for r in changed.select(*PARTITION_COLUMNS).distinct().collect()]
         written = 0
         if months:
             wanted = spark.createDataFrame(months, "purchase_year int, purchase_month int")
@@ -221,8 +227,9 @@ def incremental_master_publish(
         newest = summary["newest"]
         new_mark = max(x for x in (mark, newest) if x is not None) if (mark or newest) else None
 
-    if months is None or months:
-        check = publish_result_check(spark, master, published_path, None, months=months)
+    if months is None or months or check_all:
+        compared = None if check_all else months
+        check = publish_result_check(spark, master, published_path, None, months=compared)
         bad = check.filter(~F.col("ok")).limit(1).collect()
         if bad:
             raise PublishCheckError(f"published rows differ from the master table: {bad[0].asDict()}")
@@ -289,12 +296,13 @@ def require_ok(check: DataFrame) -> DataFrame:
 class RunLock:
     """One run at a time over a folder, safe against crashed runs.
 
-    Each run creates its own marker ``<folder>/<start-ms>-<id>`` and refreshes
-    its modification time every ``heartbeat`` seconds while it runs. A run
-    proceeds only if no other marker with a fresh heartbeat sorts before its
-    own; otherwise it removes its marker and fails. A run that died stops
-    refreshing, so after ``stale_after`` seconds its marker no longer blocks
-    anyone. Runs only ever remove their own marker.
+    Each run creates its own marker ``<folder>/<start-ms>-<id>`` and writes it
+    anew every ``heartbeat`` seconds while it runs. Having created its marker, a
+    run proceeds only if no other marker is fresh; otherwise it removes its own
+    and fails. Of two runs that start together at most one enters. A run that
+    died stops writing, so after ``stale_after`` seconds its marker no longer
+    blocks anyone. Ages are read from the storage's clock alone. Runs only ever
+    remove their own marker.
     """
 
     def __init__(self, spark: SparkSession, folder: str, heartbeat: float = 30.0, stale_after: float = 300.0):
@@ -311,7 +319,9 @@ class RunLock:
         self._beat: threading.Thread | None = None
 
     def _touch(self) -> None:
-        self._fs.setTimes(self._path, int(time.time() * 1000), -1)
+        out = self._fs.create(self._path, True)
+        out.write(bytearray(str(time.time()).encode()))
+        out.close()
 
     def _beating(self) -> None:
         while not self._stop.wait(self.heartbeat):
@@ -319,13 +329,13 @@ class RunLock:
 
     def __enter__(self) -> RunLock:
         self._fs.mkdirs(self._dir)
-        self._fs.createNewFile(self._path)
-        now = time.time() * 1000
+        self._touch()
+        now = self._fs.getFileStatus(self._path).getModificationTime()
         live = [
             st.getPath().getName() for st in self._fs.listStatus(self._dir)
             if now - st.getModificationTime() < self.stale_after * 1000
         ]
-        if any(other < self.name for other in live if other != self.name):
+        if any(other != self.name and not other.startswith(".") for other in live):
             self._fs.delete(self._path, False)
             raise RunInProgressError(f"another run holds a lock in {self.folder}")
         self._beat = threading.Thread(target=self._beating, daemon=True)
@@ -339,11 +349,13 @@ class RunLock:
         self._fs.delete(self._path, False)
 
 
-def daily_order_refresh(spark: SparkSession, folder: str, root: str) -> DataFrame:
+def daily_order_refresh(spark: SparkSession, folder: str, root: str, full: bool = False) -> DataFrame:
     """Check inputs, profile, run the batch, publish incrementally, check.
 
     Each step runs only if the previous one succeeded; the ledger row is
-    appended only after a successful publish. Returns that ledger row.
+    appended only once every published month matches. Returns that ledger row.
+    ``full`` publishes everything anew, which recovers from orders that arrived
+    late for an old month.
     Restarting after a failure repeats the failed steps: every write either
     replaces its whole output or rewrites whole months, so no output is
     duplicated.
@@ -359,7 +371,8 @@ def daily_order_refresh(spark: SparkSession, folder: str, root: str) -> DataFram
         profile.coalesce(1).write.mode("overwrite").parquet(f"{root}/quality_profile")
         order_etl_run(spark, folder, master_path, reports_path=f"{root}/reports")
         master = read_published(spark, master_path)
-        incremental_master_publish(spark, master, published_path, ledger_path, input_path=master_path)
+        incremental_master_publish(spark, master, published_path, ledger_path, input_path=master_path,
+                                   full=full, check_all=True)
         require_ok(publish_result_check(spark, master, published_path, ledger_path))
     ledger = read_ledger(spark, ledger_path)
     return ledger.orderBy(F.col("job_run_at").desc()).limit(1)

@@ -87,3 +87,12 @@ def test_stratified_sample_bounds(spark):
         k = got.get(state, 0)
         spread = 3 * math.sqrt(f * n * (1 - f)) + 1
         assert f * n - spread <= k <= f * n + spread
+
+
+def test_a_key_that_starts_late_is_found(spark):
+    early = [str(i % 5) for i in range(300)]
+    others = [str(i) for i in range(100, 400)]
+    keys = early + [k for o in others for k in (o, "late", "late", "late")]
+    rows = spark.createDataFrame([(k,) for k in keys], "k string").coalesce(1)
+    found = {r.k: r.estimate for r in heavy_hitters(rows, "k", capacity=5).collect()}
+    assert 900 - len(keys) / 6 <= found["late"] <= 900

@@ -69,3 +69,13 @@ def test_master_ignores_row_order_and_file_split(spark, odd, scratch):
     a = orders.order_master_table_job(spark, odd).collect()
     b = orders.order_master_table_job(spark, scratch).collect()
     assert sorted(map(repr, a)) == sorted(map(repr, b))
+
+
+def test_near_ties_of_large_groups_round_correctly(spark):
+    row = spark.createDataFrame([(1_000_000, 2_000_001)], "part bigint, whole bigint")
+    assert row.select(exact.ratio("part", "whole", 0)).first()[0] == 0.0
+
+
+def test_a_time_followed_by_a_line_break_does_not_parse(spark):
+    row = spark.createDataFrame([("2023-01-01 10:00:00\n",)], "t string")
+    assert row.select(parsing.parse_time("t")).first()[0] is None

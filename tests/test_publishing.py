@@ -141,3 +141,36 @@ def test_failed_refresh_records_nothing_and_restart_succeeds(spark, sf0001, scra
     assert first.status == again.status == "SUCCESS" and again.output_records == 0
     published = publishing.read_published(spark, os.path.join(root, "published"))
     assert published.count() == first.total_records
+
+
+def test_a_run_with_only_unparsed_times_does_not_hide_later_rows(spark, sf0001, scratch):
+    master = _master(spark, sf0001)
+    pub, ledger = os.path.join(scratch, "pub"), os.path.join(scratch, "ledger")
+    untimed = master.limit(3).withColumns({
+        "order_purchase_timestamp": F.lit(None).cast("timestamp_ntz"),
+        "purchase_year": F.lit(None).cast("int"), "purchase_month": F.lit(None).cast("int")})
+    timed = master.filter(F.col("order_purchase_timestamp").isNotNull())
+    publishing.incremental_master_publish(spark, untimed, pub, ledger)
+    after = publishing.incremental_master_publish(spark, timed.unionByName(untimed), pub, ledger)
+    assert after.count() == timed.count() + 3
+
+
+def test_a_late_order_fails_the_run_and_a_full_one_recovers(spark, sf0001, scratch):
+    master = _master(spark, sf0001).cache()
+    pub, ledger = os.path.join(scratch, "pub"), os.path.join(scratch, "ledger")
+    late = master.filter("purchase_year = 2021").orderBy("order_id").select("order_id").first()[0]
+    publishing.incremental_master_publish(spark, master.filter(F.col("order_id") != late), pub, ledger, check_all=True)
+    with pytest.raises(publishing.PublishCheckError):
+        publishing.incremental_master_publish(spark, master, pub, ledger, check_all=True)
+    assert publishing.read_ledger(spark, ledger).count() == 1
+    after = publishing.incremental_master_publish(spark, master, pub, ledger, full=True, check_all=True)
+    assert _multiset(after) == _multiset(master)
+    master.unpersist()
+
+
+def test_a_lock_excludes_runs_named_before_and_after_it(spark, scratch):
+    held, other = (publishing.RunLock(spark, os.path.join(scratch, "locks")) for _ in range(2))
+    for mine, theirs in ((held, other), (other, held)):
+        with mine:
+            with pytest.raises(publishing.RunInProgressError):
+                theirs.__enter__()

@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from emporium.operators.ranking import exact_quantiles, value_positions
 
@@ -62,3 +63,15 @@ def test_running_counts_carry_across_batches(spark):
     values = sorted(v for _, v in rows if v is not None)
     for v, (n, before) in flat.items():
         assert before == sum(1 for x in values if x < v) and n == values.count(v)
+
+
+def test_positions_are_exact_when_range_bounds_are_sampled(spark):
+    n = 1_000_000
+    rows = spark.range(n).select(F.lit(1).alias("g"), F.pmod(F.col("id") * 7919, F.lit(n)).alias("v"))
+    reuse = spark.conf.get("spark.sql.exchange.reuse", "true")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        placed = value_positions(rows, ["g"], "v", 16)
+        assert placed.agg(F.count("*"), F.sum((F.col("_before") != F.col("v")).cast("int"))).first()[:] == (n, 0)
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", reuse)
