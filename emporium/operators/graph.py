@@ -17,7 +17,7 @@ from emporium import session
 
 
 def _persisted(df: DataFrame) -> DataFrame:
-    return session.materialize(df)
+    return session.stored(df)
 
 
 def connected_components(edges: DataFrame, group: str, member: str) -> DataFrame:

@@ -58,6 +58,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Like ``materialize``, as a Parquet table in the shared folder.
+
+    For loops of many rounds: a checkpoint carries the constraints of the plan
+    behind it along, which multiply from round to round; a table has none.
+    """
+    path = job_folder(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, through Hadoop's file system (works for any scheme)."""
     jvm = spark.sparkContext._jvm
@@ -66,4 +77,4 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-__all__ = ["shared_root", "job_folder", "materialize", "exists"]
+__all__ = ["shared_root", "job_folder", "materialize", "stored", "exists"]
