@@ -23,7 +23,7 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from emporium.llm.hashing import mix, shingle_hashes, word_hashes
 from emporium.operators.graph import connected_components
-from emporium.session import materialize
+from emporium.session import stored
 
 COLLECTIONS, IN_EACH = 16, 3
 #: Odd multipliers: each orders the (already mixed) shingle hashes in another way.
@@ -88,7 +88,7 @@ def shared_buckets(sets: DataFrame) -> DataFrame:
             lambda i: F.transform(F.slice("keys", i + 1, size), lambda other: F.xxhash64(F.element_at("keys", i), other)),
         )
     )
-    rows = materialize(left.filter(size > 1).select("id", "n_shingles", F.explode(pairs).alias("bucket")))
+    rows = stored(left.filter(size > 1).select("id", "n_shingles", F.explode(pairs).alias("bucket")))
     full = rows.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket")
     return rows.join(full, "bucket", "left_semi")
 
@@ -116,11 +116,11 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     Documents without words (NULL, empty or blank text) are linked with nothing.
     ``doc_id`` is expected to be unique; rows that repeat one appear as often.
     """
-    signed = materialize(signatures(docs, width))
+    signed = stored(signatures(docs, width))
     filled = signed.filter("n_shingles > 0")
     sets = filled.groupBy("set_key").agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("keys").alias("keys"))
-    sets = materialize(sets.filter(F.col("id").isNotNull()))
-    rows = materialize(shared_buckets(sets).withColumn("component", F.col("id")))
+    sets = stored(sets.filter(F.col("id").isNotNull()))
+    rows = stored(shared_buckets(sets).withColumn("component", F.col("id")))
 
     @F.pandas_udf(ArrayType(LongType()))
     def full_set(texts: pd.Series) -> pd.Series:
@@ -128,7 +128,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
     wanted = rows.select(F.col("id").alias("doc_id")).distinct()
     texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
-    shingles = materialize(texts.select(F.col("doc_id").alias("id"), full_set("text").alias("shingles")))
+    shingles = stored(texts.select(F.col("doc_id").alias("id"), full_set("text").alias("shingles")))
 
     links = components = None
     for turn in count():
@@ -142,14 +142,14 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         pairs = rows.join(leaders, "bucket").filter(apart)
         pairs = pairs.select(F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b")).distinct()
         found = confirmed(pairs, shingles, percent)
-        links = materialize(found if links is None else links.unionByName(found))
-        components = materialize(_components(links))
+        links = stored(found if links is None else links.unionByName(found))
+        components = stored(_components(links))
         # Leaders have met their whole bucket; buckets that are one group are done.
         tested = leaders.select("bucket", F.col("leader.id").alias("id"))
         rest = rows.join(tested, ["bucket", "id"], "left_anti").drop("component").join(components, "id", "left")
         rest = rest.withColumn("component", F.coalesce("component", "id"))
         mixed = rest.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-        rows = materialize(rest.join(mixed.select("bucket"), "bucket", "left_semi").select("bucket", "id", "n_shingles", "component"))
+        rows = stored(rest.join(mixed.select("bucket"), "bucket", "left_semi").select("bucket", "id", "n_shingles", "component"))
 
     named = sets.select("set_key", "id")
     if components is not None:
