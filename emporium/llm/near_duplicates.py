@@ -22,10 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from emporium.llm.hashing import mix, shingle_hashes, word_hashes
-from emporium.operators.graph import connected_components
 from emporium.session import stored
 
 COLLECTIONS, IN_EACH = 16, 3
+#: Members of a bucket that all others are compared with: one at first, then so many times more in each round.
+LEADERS = 32
+#: Place and field of what a pair of documents is made of, and its column.
+PAIR = [(0, "id", "a"), (0, "component", "of_a"), (1, "id", "b"), (1, "component", "of_b")]
 #: Odd multipliers: each orders the (already mixed) shingle hashes in another way.
 FACTORS = mix(np.arange(1, COLLECTIONS * IN_EACH + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -89,23 +92,45 @@ def shared_buckets(sets: DataFrame) -> DataFrame:
         )
     )
     rows = stored(left.filter(size > 1).select("id", "n_shingles", F.explode(pairs).alias("bucket")))
-    full = rows.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket")
-    return rows.join(full, "bucket", "left_semi")
+    # Near-identical sets meet in most of their keys; of buckets with the same members, one is enough.
+    digests = [F.sum(F.xxhash64("id", F.lit(i)).cast("decimal(20)")).alias(f"digest_{i}") for i in (0, 1)]
+    full = rows.groupBy("bucket").agg(F.count("*").alias("n"), *digests).filter("n > 1")
+    full = full.groupBy("n", "digest_0", "digest_1").agg(F.min("bucket").alias("bucket"))
+    return rows.join(full.select("bucket"), "bucket", "left_semi")
 
 
 def confirmed(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets have at least ``percent`` of their union in common."""
-    one = shingles.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
-    two = shingles.select(F.col("id").alias("b"), F.col("shingles").alias("of_b"))
+    one = shingles.select(F.col("id").alias("a"), F.col("shingles").alias("set_a"))
+    two = shingles.select(F.col("id").alias("b"), F.col("shingles").alias("set_b"))
     both = pairs.join(one, "a").join(two, "b")
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    return both.filter(100 * common >= percent * (F.size("of_a") + F.size("of_b") - common)).select("a", "b")
+    common = F.size(F.array_intersect("set_a", "set_b"))
+    return both.filter(100 * common >= percent * (F.size("set_a") + F.size("set_b") - common)).select(pairs.columns)
 
 
-def _components(links: DataFrame) -> DataFrame:
-    """(id, component) of linked ids; a link is a group of two members."""
-    ends = links.select(F.struct("a", "b").alias("link"), F.explode(F.array("a", "b")).alias("id"))
-    return connected_components(ends, "link", "id").withColumnRenamed("component_id", "component")
+def merged_components(links: DataFrame) -> DataFrame:
+    """(component, low): for every end of the links (a, b), the smallest id it is connected to.
+
+    Every round, an id takes the least label among its own, its neighbours' and
+    that of the id its label names, which shortens long chains.
+    """
+    ends = links.select(F.col("a").alias("component"), F.col("b").alias("other"))
+    edges = stored(ends.unionByName(links.select(F.col("b").alias("component"), F.col("a").alias("other"))))
+    labels = stored(edges.groupBy("component").agg(F.min("other").alias("low")).withColumn("low", F.least("component", "low")))
+    while True:
+        known = labels.select(F.col("component").alias("other"), F.col("low").alias("seen"))
+        seen = edges.join(known, "other").groupBy("component").agg(F.min("seen").alias("seen"))
+        lower = labels.join(seen, "component").select("component", F.col("low").alias("old"), F.least("low", "seen").alias("other"))
+        hopped = lower.join(known, "other").select("component", F.least("other", "seen").alias("low"), "old")
+        turned = stored(hopped.select("component", "low", (F.col("low") < F.col("old")).alias("changed")))
+        labels = turned.select("component", "low")
+        if turned.filter("changed").isEmpty():
+            return labels
+
+
+def renamed(members: DataFrame, merges: DataFrame) -> DataFrame:
+    """``members`` with every ``component`` replaced by the one it was merged into."""
+    return members.join(merges, "component", "left").withColumn("component", F.coalesce("low", "component")).drop("low")
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -130,30 +155,31 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
     shingles = stored(texts.select(F.col("doc_id").alias("id"), full_set("text").alias("shingles")))
 
-    links = components = None
+    named = sets.select("set_key", F.col("id").alias("component"))
     for turn in count():
         if rows.isEmpty():
             break
-        part = F.pmod(F.xxhash64("id"), F.lit(4**turn))
+        part = F.pmod(F.xxhash64("id"), F.lit(LEADERS**turn))
         leaders = rows.groupBy("bucket", part.alias("part")).agg(F.min(F.struct("id", "n_shingles", "component")).alias("leader"))
-        leaders = leaders.select("bucket", "leader")
+        leaders = stored(leaders.select("bucket", "leader"))
         least, most = F.least("n_shingles", "leader.n_shingles"), F.greatest("n_shingles", "leader.n_shingles")
         apart = (F.col("component") != F.col("leader.component")) & (100 * least >= percent * most)
-        pairs = rows.join(leaders, "bucket").filter(apart)
-        pairs = pairs.select(F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b")).distinct()
+        ends = F.array_sort(F.array(F.struct("id", "component"), F.struct("leader.id", "leader.component")))
+        pairs = rows.join(leaders, "bucket").filter(apart).select(ends.alias("ends")).distinct()
+        pairs = pairs.select(*(F.col("ends")[i][f].alias(n) for i, f, n in PAIR))
         found = confirmed(pairs, shingles, percent)
-        links = stored(found if links is None else links.unionByName(found))
-        components = stored(_components(links))
+        links = stored(found.select(F.col("of_a").alias("a"), F.col("of_b").alias("b")).distinct())
         # Leaders have met their whole bucket; buckets that are one group are done.
         tested = leaders.select("bucket", F.col("leader.id").alias("id"))
-        rest = rows.join(tested, ["bucket", "id"], "left_anti").drop("component").join(components, "id", "left")
-        rest = rest.withColumn("component", F.coalesce("component", "id"))
+        rest = rows.join(tested, ["bucket", "id"], "left_anti")
+        if not links.isEmpty():
+            merges = merged_components(links)
+            rest, named = renamed(rest, merges), renamed(named, merges)
+        rest = stored(rest.select("bucket", "id", "n_shingles", "component"))
         mixed = rest.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-        rows = stored(rest.join(mixed.select("bucket"), "bucket", "left_semi").select("bucket", "id", "n_shingles", "component"))
+        rows = stored(rest.join(mixed.select("bucket"), "bucket", "left_semi"))
 
-    named = sets.select("set_key", "id")
-    if components is not None:
-        named = named.join(components, "id", "left").select("set_key", F.coalesce("component", "id").alias("id"))
+    named = named.select("set_key", F.col("component").alias("id"))
     grouped = signed.join(named, "set_key", "left")
     component = F.coalesce("id", "doc_id")
     kept = component.eqNullSafe(F.col("doc_id"))
