@@ -5,9 +5,9 @@ are all 120 pairs of collections, so 48 minhashes do the work of 720. Two
 documents of similarity 0.8 agree in no pair with a probability of 0.0002.
 
 Documents that share a key are candidates, and every link is confirmed on the
-full shingle sets. Within a key's bucket, members are compared with a few
-leaders at a time, more in each round; whatever has become one group meanwhile
-needs no further comparison. A bucket of ten thousand copies thus costs some
+full shingle sets. Within a key's bucket, members are compared with the most
+typical one, then with more leaders in each round; whatever has become one group
+meanwhile needs no further comparison. A bucket of ten thousand copies thus costs some
 ten thousand comparisons, and none is left out.
 """
 
@@ -76,14 +76,17 @@ def signatures(docs: DataFrame, width: int) -> DataFrame:
 
 
 def shared_buckets(sets: DataFrame) -> DataFrame:
-    """(bucket, id, n_shingles) for every table key that two or more sets have.
+    """(bucket, id, n_shingles, met) for every table key that two or more sets have.
+
+    ``met`` counts how often the set's collections occur in others: among edited
+    copies of one text it is highest for the text itself.
 
     A pair of collections can only meet where both do, so collections that no
     other set shares are left out before the pairs are formed.
     """
     single = sets.select("id", "n_shingles", F.posexplode("keys").alias("at", "key"))
-    met = single.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
-    left = single.join(met, "key", "left_semi").groupBy("id", "n_shingles").agg(F.sort_array(F.collect_list("key")).alias("keys"))
+    met = single.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
+    left = single.join(met, "key").groupBy("id", "n_shingles").agg(F.sort_array(F.collect_list("key")).alias("keys"), F.sum("n").alias("met"))
     size = F.size("keys")
     pairs = F.flatten(
         F.transform(
@@ -91,7 +94,7 @@ def shared_buckets(sets: DataFrame) -> DataFrame:
             lambda i: F.transform(F.slice("keys", i + 1, size), lambda other: F.xxhash64(F.element_at("keys", i), other)),
         )
     )
-    rows = stored(left.filter(size > 1).select("id", "n_shingles", F.explode(pairs).alias("bucket")))
+    rows = stored(left.filter(size > 1).select("id", "n_shingles", "met", F.explode(pairs).alias("bucket")))
     # Near-identical sets meet in most of their keys; of buckets with the same members, one is enough.
     digests = [F.sum(F.xxhash64("id", F.lit(i)).cast("decimal(20)")).alias(f"digest_{i}") for i in (0, 1)]
     full = rows.groupBy("bucket").agg(F.count("*").alias("n"), *digests).filter("n > 1")
@@ -160,7 +163,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         if rows.isEmpty():
             break
         part = F.pmod(F.xxhash64("id"), F.lit(LEADERS**turn))
-        leaders = rows.groupBy("bucket", part.alias("part")).agg(F.min(F.struct("id", "n_shingles", "component")).alias("leader"))
+        leaders = rows.groupBy("bucket", part.alias("part")).agg(F.max(F.struct("met", "id", "n_shingles", "component")).alias("leader"))
         leaders = stored(leaders.select("bucket", "leader"))
         least, most = F.least("n_shingles", "leader.n_shingles"), F.greatest("n_shingles", "leader.n_shingles")
         apart = (F.col("component") != F.col("leader.component")) & (100 * least >= percent * most)
@@ -175,7 +178,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         if not links.isEmpty():
             merges = merged_components(links)
             rest, named = renamed(rest, merges), renamed(named, merges)
-        rest = stored(rest.select("bucket", "id", "n_shingles", "component"))
+        rest = stored(rest.select("bucket", "id", "n_shingles", "met", "component"))
         mixed = rest.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
         rows = stored(rest.join(mixed.select("bucket"), "bucket", "left_semi"))
 
