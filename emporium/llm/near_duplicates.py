@@ -7,8 +7,10 @@ documents of similarity 0.8 agree in no pair with a probability of 0.0002.
 Documents that share a key are candidates, and every link is confirmed on the
 full shingle sets. Within a key's bucket, members are compared with the most
 typical one, then with more leaders in each round; whatever has become one group
-meanwhile needs no further comparison. A bucket of ten thousand copies thus costs some
-ten thousand comparisons, and none is left out.
+meanwhile needs no further comparison. Nor does a pair whose sets hold too few shingles
+known from other groups to reach the similarity: a copy edited so much that it stays
+apart is mostly recognised by the words that only it has. A bucket of ten thousand
+copies thus costs some ten thousand comparisons, and no link is left out.
 """
 
 from __future__ import annotations
@@ -111,6 +113,19 @@ def confirmed(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
     return both.filter(100 * common >= percent * (F.size("set_a") + F.size("set_b") - common)).select(pairs.columns)
 
 
+def with_shared(rows: DataFrame, shingles: DataFrame) -> DataFrame:
+    """``rows`` with ``shared``: how many of the set's shingles also stand in sets of other components.
+
+    A later link joins two components, so its common shingles are among these.
+    Sets without any are left out.
+    """
+    sets = rows.select("id", "component").distinct().join(shingles, "id")
+    held = sets.select("id", "component", F.explode("shingles").alias("shingle"))
+    spread = held.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    shared = held.join(spread, "shingle", "left_semi").groupBy("id").agg(F.count("*").alias("shared"))
+    return rows.drop("shared").join(shared, "id")
+
+
 def merged_components(links: DataFrame) -> DataFrame:
     """(component, low): for every end of the links (a, b), the smallest id it is connected to.
 
@@ -131,6 +146,14 @@ def merged_components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def mixed_buckets(rows: DataFrame) -> DataFrame:
+    """The rows of buckets with members of several components, with the size of the ``smallest`` member."""
+    buckets = rows.groupBy("bucket").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.min("n_shingles").alias("smallest")
+    )
+    return rows.drop("smallest").join(buckets.filter("low < high").select("bucket", "smallest"), "bucket")
+
+
 def renamed(members: DataFrame, merges: DataFrame) -> DataFrame:
     """``members`` with every ``component`` replaced by the one it was merged into."""
     return members.join(merges, "component", "left").withColumn("component", F.coalesce("low", "component")).drop("low")
@@ -148,7 +171,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     filled = signed.filter("n_shingles > 0")
     sets = filled.groupBy("set_key").agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("keys").alias("keys"))
     sets = stored(sets.filter(F.col("id").isNotNull()))
-    rows = stored(shared_buckets(sets).withColumn("component", F.col("id")))
+    rows = stored(shared_buckets(sets).select("*", F.col("id").alias("component"), F.col("n_shingles").alias("shared")))
 
     @F.pandas_udf(ArrayType(LongType()))
     def full_set(texts: pd.Series) -> pd.Series:
@@ -163,10 +186,10 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         if rows.isEmpty():
             break
         part = F.pmod(F.xxhash64("id"), F.lit(LEADERS**turn))
-        leaders = rows.groupBy("bucket", part.alias("part")).agg(F.max(F.struct("met", "id", "n_shingles", "component")).alias("leader"))
+        leaders = rows.groupBy("bucket", part.alias("part")).agg(F.max(F.struct("met", "id", "n_shingles", "shared", "component")).alias("leader"))
         leaders = stored(leaders.select("bucket", "leader"))
-        least, most = F.least("n_shingles", "leader.n_shingles"), F.greatest("n_shingles", "leader.n_shingles")
-        apart = (F.col("component") != F.col("leader.component")) & (100 * least >= percent * most)
+        within_reach = (100 + percent) * F.least("shared", "leader.shared") >= percent * (F.col("n_shingles") + F.col("leader.n_shingles"))
+        apart = (F.col("component") != F.col("leader.component")) & within_reach
         ends = F.array_sort(F.array(F.struct("id", "component"), F.struct("leader.id", "leader.component")))
         pairs = rows.join(leaders, "bucket").filter(apart).select(ends.alias("ends")).distinct()
         pairs = pairs.select(*(F.col("ends")[i][f].alias(n) for i, f, n in PAIR))
@@ -178,9 +201,10 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         if not links.isEmpty():
             merges = merged_components(links)
             rest, named = renamed(rest, merges), renamed(named, merges)
-        rest = stored(rest.select("bucket", "id", "n_shingles", "met", "component"))
-        mixed = rest.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-        rows = stored(rest.join(mixed.select("bucket"), "bucket", "left_semi"))
+        rest = mixed_buckets(stored(rest.select("bucket", "id", "n_shingles", "met", "component")))
+        # The smallest member is the one that asks for the fewest common shingles.
+        able = (100 + percent) * F.col("shared") >= percent * (F.col("n_shingles") + F.col("smallest"))
+        rows = stored(mixed_buckets(stored(with_shared(stored(rest), shingles).filter(able))))
 
     named = named.select("set_key", F.col("component").alias("id"))
     grouped = signed.join(named, "set_key", "left")
