@@ -24,23 +24,12 @@ def distinct_orders(t: RawTables) -> DataFrame:
     return op.clean_orders(t.shop_orders).dropDuplicates(["order_id"])
 
 
-def distinct_master(t: RawTables) -> DataFrame:
-    """The master table with repeated orders collapsed."""
-    return op.order_master_table(
-        distinct_orders(t),
-        op.order_item_totals(t.order_items),
-        op.order_payment_summary(t.order_payments),
-        op.latest_order_review(t.order_reviews),
-        op.customer_geolocation(t.customers, t.geolocation),
-    )
-
-
 def _avg(total, count, digits: int = 2):
     return exact.ratio(total, count, digits)
 
 
-def monthly_order_kpis(master_distinct: DataFrame) -> DataFrame:
-    m = master_distinct
+def monthly_order_kpis(m: DataFrame) -> DataFrame:
+    """Per purchase month, over distinct orders with their item totals and latest review."""
     agg = m.groupBy("purchase_year", "purchase_month").agg(
         F.count(F.lit(1)).alias("orders"),
         F.count_if(F.col("order_status") == "delivered").alias("delivered"),
@@ -458,7 +447,9 @@ def category_review_scores(t: RawTables) -> DataFrame:
 # Jobs over a folder of raw tables.
 
 def monthly_order_kpis_job(spark: SparkSession, folder: str) -> DataFrame:
-    return monthly_order_kpis(distinct_master(RawTables(spark, folder)))
+    t = RawTables(spark, folder)
+    totals, reviews = op.order_item_totals(t.order_items), op.latest_order_review(t.order_reviews)
+    return monthly_order_kpis(distinct_orders(t).join(totals, "order_id", "left").join(reviews, "order_id", "left"))
 
 
 def seller_scorecard_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 
 from emporium.functions import exact, features
 from emporium.operators.relational import top_k, value_counts
-from emporium.plans.orders import clean_orders, master_from_tables
+from emporium.plans.orders import (
+    clean_orders,
+    latest_order_review,
+    master_from_tables,
+    order_item_totals,
+    order_payment_summary,
+)
 from emporium.sources.tables import RawTables
 
 
@@ -163,7 +169,7 @@ def _master(spark: SparkSession, folder: str) -> DataFrame:
 
 def _clean_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned orders: the master table's rows one for one (every table joined to
-    them is unique on its key), so reports on order columns alone need no joins."""
+    them is unique on its key), so a report joins only the tables whose columns it uses."""
     return clean_orders(RawTables(spark, folder).shop_orders)
 
 
@@ -172,11 +178,13 @@ def orders_by_status_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orders_by_payment_type_job(spark: SparkSession, folder: str) -> DataFrame:
-    return orders_by_payment_type(_master(spark, folder))
+    payments = order_payment_summary(RawTables(spark, folder).order_payments)
+    return orders_by_payment_type(_clean_orders(spark, folder).join(payments, "order_id", "left"))
 
 
 def review_score_by_status_job(spark: SparkSession, folder: str) -> DataFrame:
-    return review_score_by_status(_master(spark, folder))
+    reviews = latest_order_review(RawTables(spark, folder).order_reviews)
+    return review_score_by_status(_clean_orders(spark, folder).join(reviews, "order_id", "left"))
 
 
 def top_order_states_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -196,4 +204,6 @@ def payment_mismatch_orders_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revenue_tier_summary_job(spark: SparkSession, folder: str) -> DataFrame:
-    return revenue_tier_summary(_master(spark, folder))
+    totals = order_item_totals(RawTables(spark, folder).order_items)
+    priced = _clean_orders(spark, folder).join(totals, "order_id", "left")
+    return revenue_tier_summary(priced.withColumn("revenue_tier", features.revenue_tier("order_total")))

@@ -48,6 +48,15 @@ def test_scans_read_only_needed_columns(spark, sf0001):
     assert "payment_value" not in scan and "order_id" not in scan
 
 
+@pytest.mark.parametrize("job", [
+    reports.orders_by_payment_type_job, reports.review_score_by_status_job,
+    reports.revenue_tier_summary_job, analytics.monthly_order_kpis_job,
+])
+def test_reports_without_customer_columns_read_no_customers(spark, sf0001, job):
+    plan = _plan(job(spark, sf0001))
+    assert "shop_orders.parquet" in plan and "customers.parquet" not in plan
+
+
 def test_increment_prunes_months(spark, sf0001, scratch):
     out = os.path.join(scratch, "master")
     publishing.order_etl_run(spark, sf0001, out)
