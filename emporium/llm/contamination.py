@@ -1,9 +1,10 @@
 """Find passages of benchmark items in training documents, copied, edited or paraphrased.
 
-Word n-grams of the items that are rare in the corpus serve as seeds. Wherever
-a document has a seed of an item, the item is aligned with the words around it
-by the Smith-Waterman algorithm, which tolerates changed, added and dropped
-words, and the alignment's score decides.
+Every pair of neighbouring words of an item serves as a seed, however common it
+is: a copy that scores one half has such a pair, unless words were put between
+all of its words. Where a document has a seed of an item and enough of its words
+around it, the item is aligned with these words by the Smith-Waterman algorithm,
+which tolerates changed, added and dropped words, and the alignment's score decides.
 """
 
 from __future__ import annotations
@@ -15,13 +16,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emporium.llm.hashing import shingle_hashes, word_hashes
+from emporium.llm.hashing import word_hashes
 
-SEED_WORDS = 3
 #: Score of an equal word, of a changed word, and of a word that one side lacks.
 SAME, CHANGED, GAP = 1.0, -0.5, -0.5
 #: Seeds of benchmark items sent to the tasks at a time (8 bytes each, and their owners); more go in further passes.
 SEEDS_PER_PASS = 2_000_000
+#: Item words that are looked up in a document at a time.
+WORDS_AT_ONCE = 1_000_000
 
 
 def align(item: np.ndarray, words: np.ndarray) -> tuple[float, int, int]:
@@ -69,38 +71,17 @@ def item_words(benchmark: DataFrame) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(block, columns=["item_id", "words"])
 
 
-def _seeds(items: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All n-grams of the items, sorted: hash, item's place in the block, position in the item."""
-    grams = [shingle_hashes(w, SEED_WORDS) for w in items["words"]]
-    owner = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
-    position = np.concatenate([np.arange(len(g)) for g in grams])
-    grams = np.concatenate(grams)
-    order = np.argsort(grams, kind="stable")
-    return grams[order], owner[order], position[order]
+def _seeds(spelled: np.ndarray, sizes: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All pairs of neighbouring words in the items, sorted: pair, item, position in the item.
 
-
-def _document_grams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    words = word_hashes(text or "")
-    return words, shingle_hashes(words, SEED_WORDS)
-
-
-def corpus_counts(docs: DataFrame, grams: np.ndarray) -> np.ndarray:
-    """How often each of the sorted distinct ``grams`` occurs in all documents."""
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(len(grams), np.int64)
-        for batch in batches:
-            for text in batch["text"]:
-                found = _document_grams(text)[1]
-                at = np.minimum(np.searchsorted(grams, found), len(grams) - 1)
-                np.add.at(total, at[grams[at] == found], 1)
-        seen = np.flatnonzero(total)
-        yield pd.DataFrame({"gram": seen, "n": total[seen]})
-
-    counted = docs.select("text").mapInPandas(count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n")).toPandas()
-    result = np.zeros(len(grams), np.int64)
-    result[counted["gram"].to_numpy(np.int64)] = counted["n"]
-    return result
+    ``spelled`` has the items' words one after another, as numbers under ``base``.
+    """
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    position = np.arange(len(spelled)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    first = np.flatnonzero(owner[1:] == owner[:-1])
+    pairs = spelled[first] * base + spelled[first + 1]
+    order = np.argsort(pairs, kind="stable")
+    return pairs[order], owner[first][order], position[first][order]
 
 
 def contaminated_passages(docs: DataFrame, benchmark: DataFrame, share: float = 0.5) -> DataFrame:
@@ -110,18 +91,8 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, share: float =
     ``share``; words are counted from 0, ``end_word`` is exclusive. An item is
     reported once per document, at its best place. Items of up to eight words
     count only if whole. Empty items and documents match nothing.
-
-    An item's seeds are its n-grams whose corpus count is at most twice the
-    median of the item's own counts. So phrases of the language drop out, while
-    an item copied thousands of times keeps its seeds.
     """
-    passes = []
-    for items in item_words(benchmark):
-        grams, owner, position = _seeds(items)
-        distinct, which = np.unique(grams, return_inverse=True)
-        counts = pd.Series(corpus_counts(docs, distinct)[which])
-        rare = (counts <= 2 * counts.groupby(owner).transform("median")).to_numpy() & (counts > 0).to_numpy()
-        passes.append(_aligned(docs, items, grams[rare], owner[rare], position[rare], share))
+    passes = [_aligned(docs, items, share) for items in item_words(benchmark)]
     if not passes:
         item_type = benchmark.schema["item_id"].dataType.simpleString()
         doc_type = docs.schema["doc_id"].dataType.simpleString()
@@ -132,34 +103,58 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, share: float =
     return found
 
 
-def _aligned(docs: DataFrame, items: pd.DataFrame, grams: np.ndarray, owner: np.ndarray, position: np.ndarray, share: float) -> DataFrame:
+def _aligned(docs: DataFrame, items: pd.DataFrame, share: float) -> DataFrame:
     ids, words = items["item_id"].tolist(), items["words"].tolist()
     item_type = "bigint" if pd.api.types.is_integer_dtype(items["item_id"]) else "string"
+    sizes = np.array([len(w) for w in words])
+    vocabulary, spelled = np.unique(np.concatenate(words), return_inverse=True)
+    begins, base = np.cumsum(sizes) - sizes, len(vocabulary) + 1
+    pairs, owner, position = _seeds(spelled, sizes, base)
+    distinct, begin, count = np.unique(np.append(pairs, base * base), return_index=True, return_counts=True)  # the last is never met
+
+    def shared_words(number: np.ndarray, known: np.ndarray, item: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """How many words of each ``item`` stand from ``low`` to ``high`` in a document with these word numbers."""
+        stride = len(number) + 1
+        places = np.flatnonzero(known)
+        places = np.append(np.sort(number[places] * stride + places), np.iinfo(np.int64).max)
+        shared = np.zeros(len(item), np.int64)
+        for part in np.split(np.arange(len(item)), np.flatnonzero(np.diff(np.cumsum(sizes[item]) // WORDS_AT_ONCE)) + 1):
+            size = sizes[item[part]]
+            first = np.cumsum(size) - size
+            word = spelled[np.repeat(begins[item[part]] - first, size) + np.arange(size.sum())] * stride
+            following = places[np.searchsorted(places, word + np.repeat(low[part], size))]
+            shared[part] = np.add.reduceat(following < word + np.repeat(high[part], size), first, dtype=np.int64)
+        return shared
 
     def passages(text: str | None) -> Iterator[tuple]:
-        own, found = _document_grams(text)
-        low, high = np.searchsorted(grams, found), np.searchsorted(grams, found, "right")
-        at = np.flatnonzero(high > low)
+        own = word_hashes(text or "")
+        number = np.minimum(np.searchsorted(vocabulary, own), len(vocabulary) - 1)
+        known = vocabulary[number] == own
+        at = np.flatnonzero(known[1:] & known[:-1])
+        found = number[at] * base + number[at + 1]
+        which = np.minimum(np.searchsorted(distinct, found), len(distinct) - 1)
+        same = distinct[which] == found
+        at, which = at[same], which[same]
         if not len(at):
             return
-        hits = high[at] - low[at]
-        seed = np.repeat(low[at] - np.cumsum(hits) + hits, hits) + np.arange(hits.sum())
+        low, hits = begin[which], count[which]
+        seed = np.repeat(low - np.cumsum(hits) + hits, hits) + np.arange(hits.sum())
         starts = np.repeat(at, hits) - position[seed]  # where the item would begin
         order = np.lexsort((starts, owner[seed]))
         starts, owners = starts[order], owner[seed][order]
-        lengths = np.array([len(words[o]) for o in owners])
-        new = np.append(True, (owners[1:] != owners[:-1]) | (starts[1:] - starts[:-1] > lengths[1:] // 2))
+        lengths = sizes[owners]
+        first = np.flatnonzero(np.append(True, (owners[1:] != owners[:-1]) | (starts[1:] - starts[:-1] > lengths[1:] // 2)))
+        last = np.append(first[1:], len(starts)) - 1
+        owners, lengths = owners[first], lengths[first]
+        low_end = np.maximum(0, starts[first] - lengths // 2)
+        high_end = np.minimum(len(own), starts[last] + lengths + lengths // 2 + 1)
+        enough = shared_words(number, known, owners, low_end, high_end) >= share * lengths  # with fewer, no alignment reaches the share
         best: dict[int, tuple] = {}
-        for first, last in zip(np.flatnonzero(new), np.append(np.flatnonzero(new)[1:], len(new)) - 1):
-            item, size = words[owners[first]], int(lengths[first])
-            low_end = max(0, int(starts[first]) - size // 2)
-            window = own[low_end : int(starts[last]) + size + size // 2 + 1]
-            if np.isin(item, window).mean() < share:  # too few words in common for any alignment
-                continue
-            score, start, end = align(item, window)
+        for o, size, low, high in zip(*(x[enough].tolist() for x in (owners, lengths, low_end, high_end))):
+            score, start, end = align(words[o], own[low:high])
             needed = share if size > 8 else 1.0
-            if score / size >= needed and score / size > best.get(owners[first], (0,))[0]:
-                best[owners[first]] = (score / size, low_end + start, low_end + end)
+            if score / size >= needed and score / size > best.get(o, (0,))[0]:
+                best[o] = (score / size, low + start, low + end)
         for o, place in best.items():
             yield ids[o], *place
 
