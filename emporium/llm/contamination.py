@@ -74,12 +74,14 @@ def item_words(benchmark: DataFrame) -> Iterator[pd.DataFrame]:
 def _seeds(spelled: np.ndarray, sizes: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All pairs of neighbouring words in the items, sorted: pair, item, position in the item.
 
-    ``spelled`` has the items' words one after another, as numbers under ``base``.
+    ``spelled`` has the items' words one after another, as numbers under ``base`` - 1.
+    The word of a one-word item is paired with ``base`` - 1.
     """
     owner = np.repeat(np.arange(len(sizes)), sizes)
     position = np.arange(len(spelled)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    first = np.flatnonzero(owner[1:] == owner[:-1])
-    pairs = spelled[first] * base + spelled[first + 1]
+    alone = sizes[owner] == 1
+    first = np.flatnonzero(alone | np.append(owner[1:] == owner[:-1], False))
+    pairs = spelled[first] * base + np.where(alone, base - 1, np.roll(spelled, -1))[first]
     order = np.argsort(pairs, kind="stable")
     return pairs[order], owner[first][order], position[first][order]
 
@@ -110,6 +112,7 @@ def _aligned(docs: DataFrame, items: pd.DataFrame, share: float) -> DataFrame:
     vocabulary, spelled = np.unique(np.concatenate(words), return_inverse=True)
     begins, base = np.cumsum(sizes) - sizes, len(vocabulary) + 1
     pairs, owner, position = _seeds(spelled, sizes, base)
+    has_single = bool((sizes == 1).any())
     distinct, begin, count = np.unique(np.append(pairs, base * base), return_index=True, return_counts=True)  # the last is never met
 
     def shared_words(number: np.ndarray, known: np.ndarray, item: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
@@ -132,6 +135,9 @@ def _aligned(docs: DataFrame, items: pd.DataFrame, share: float) -> DataFrame:
         known = vocabulary[number] == own
         at = np.flatnonzero(known[1:] & known[:-1])
         found = number[at] * base + number[at + 1]
+        if has_single:
+            at = np.append(at, np.flatnonzero(known))
+            found = np.append(found, number[known] * base + base - 1)
         which = np.minimum(np.searchsorted(distinct, found), len(distinct) - 1)
         same = distinct[which] == found
         at, which = at[same], which[same]
