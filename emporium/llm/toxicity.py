@@ -7,7 +7,8 @@ The kernel matrix is approximated from landmark words (Nyström's method). As
 this kernel has an explicit, if large, feature space, the trained machine folds
 into one weight per feature, and scoring a word is a handful of lookups.
 
-A document is judged by its three worst words.
+A document is judged by its three worst words. In text without spaces, words are
+what stands between other signs, and overlapping pieces of the letters.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ LANDMARKS = 240
 #: Labelled documents of each class that are read for training, and words on which the machine is trained.
 TRAINING_DOCUMENTS, TRAINING_WORDS = 3_000, 8_000
 REMEMBERED_WORDS = 500_000
+#: Longer words are cut into pieces of so many letters; a piece starts every STEP letters, so a word of up to 13 letters is whole in one.
+LONGEST_WORD, PIECE, STEP = 50, 16, 4
 SPELLED_OUT = re.compile(r"(?<!\w)(?:[^\W\d_][ .*_-]){3,}[^\W\d_](?!\w)")
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 
@@ -43,9 +46,18 @@ class Model(NamedTuple):
     curve: list[float]
 
 
+def pieces(word: str) -> list[str]:
+    """``word``, or if it is longer than LONGEST_WORD, its runs of letters and overlapping pieces of all its letters."""
+    if len(word) <= LONGEST_WORD:
+        return [word]
+    letters = NOT_LETTERS.sub("", word)
+    runs = [run for run in NOT_LETTERS.split(word) if 0 < len(run) <= LONGEST_WORD]
+    return runs + [letters[i : i + PIECE] for i in range(0, max(1, len(letters) - PIECE + STEP), STEP)]
+
+
 def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All subsequences of the patterns: word, feature, value; each word's squared values add up to 1."""
-    marked = ["^" + NOT_LETTERS.sub("", w)[:100] + "$" for w in words]
+    marked = ["^" + NOT_LETTERS.sub("", w) + "$" for w in words]
     codes = np.frombuffer("".join(marked).encode("utf-32-le"), np.uint32).astype(np.uint64)
     word = np.repeat(np.arange(len(words)), [len(m) for m in marked])
     found = []
@@ -124,7 +136,10 @@ def worst_words(text: Column, weights: np.ndarray, bias: float) -> Column:
             split = []
             for text in texts:
                 lower = (text or "").lower()
-                split.append({*lower.split(), *SPELLED_OUT.findall(lower)})
+                words = {*lower.split(), *SPELLED_OUT.findall(lower)}
+                if max(map(len, words), default=0) > LONGEST_WORD:
+                    words = {piece for word in words for piece in pieces(word)}
+                split.append(words)
             if len(known) > REMEMBERED_WORDS:
                 known = {}
             new = list(set().union(*split).difference(known))
@@ -155,7 +170,11 @@ def fit_toxicity(labelled: DataFrame) -> Model | None:
     share = F.when(F.col("toxic") == 1, min(1.0, TRAINING_DOCUMENTS / sizes[1])).otherwise(min(1.0, TRAINING_DOCUMENTS / sizes[0]))
     sample = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < 1_000_000 * share)
 
-    tokens = F.transform(F.split(F.lower("text"), r"\s+"), lambda w: F.regexp_replace(w, r"[^\p{L}]+", ""))
+    other = r"[^\p{L}]+"
+    cut = lambda w: F.transform(F.sequence(F.lit(1), F.length(w) - PIECE + STEP, F.lit(STEP)), lambda i: F.substring(w, i, PIECE))
+    long = lambda w: F.length(w) > LONGEST_WORD
+    tokens = F.transform(F.split(F.lower("text"), r"\s+"), lambda w: F.when(long(w), F.split(w, other)).otherwise(F.array(F.regexp_replace(w, other, ""))))
+    tokens = F.flatten(F.transform(F.flatten(tokens), lambda w: F.when(long(w), cut(w)).otherwise(F.array(w))))
     after = F.zip_with(tokens, F.concat(F.array(F.lit("")), tokens), lambda word, before: F.struct(word.alias("word"), before.alias("before")))
     seen = sample.select(F.xxhash64("text").alias("document"), "toxic", F.explode(after).alias("p")).select("document", "toxic", "p.*")
     once = seen.filter("word != ''").groupBy("document", "toxic", "word").agg(F.min("before").alias("before"))
