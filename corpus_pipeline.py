@@ -15,7 +15,12 @@ from emporium.llm.near_duplicates import near_duplicate_groups
 from emporium.llm.pieces import encode_documents
 from emporium.llm.quality import fit_scorer, quality_score
 from emporium.llm.secret_scan import find_secrets, redacted
-from emporium.session import job_folder
+from emporium.session import job_folder, stored
+
+
+def with_row_numbers(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique ``row``, as a doc_id may be NULL or repeated; stored, so that every reading sees the same numbers."""
+    return stored(docs.withColumn("row", F.monotonically_increasing_id()))
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -24,15 +29,20 @@ def keep_prose(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of near-duplicates (five-word shingles, similarity 0.8), keep the one with the smallest doc_id."""
-    surplus = near_duplicate_groups(docs, width=5, percent=80).filter(~F.col("kept")).select("doc_id")
-    return docs.join(surplus, "doc_id", "left_anti").select(docs.columns)
+    """Of near-duplicates (five-word shingles, similarity 0.8), keep the one with the smallest doc_id; one without a doc_id comes last."""
+    rows = with_row_numbers(docs)
+    groups = near_duplicate_groups(rows.select(F.col("row").alias("doc_id"), "text"), width=5, percent=80)
+    members = groups.select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", "doc_id"), "row")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))
+    return rows.join(first.select("first.row"), "row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark item or an edited copy of one."""
-    leaked = contaminated_passages(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
+    rows = with_row_numbers(docs)
+    texts = rows.select(F.col("row").alias("doc_id"), "text")
+    leaked = contaminated_passages(texts, spark.read.parquet(f"{folder}/benchmark.parquet")).select(F.col("doc_id").alias("row")).distinct()
+    return rows.join(leaked, "row", "left_anti").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
