@@ -3,6 +3,7 @@
     python -m emporium refresh --input RAW --output OUT
     python -m emporium etl     --input RAW --output MASTER [--reports DIR]
     python -m emporium publish --master MASTER --output PUBLISHED --ledger LEDGER
+    python -m emporium republish --master MASTER --output PUBLISHED --ledger LEDGER
     python -m emporium check   --master MASTER --output PUBLISHED --ledger LEDGER
     python -m emporium profile --input RAW [--output DIR]
     python -m emporium query NAME --input RAW [--output DIR] [--show N]
@@ -20,11 +21,13 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emporium.plans import analytics, audits, estimates, graphs, models, orders, publishing, reports
+from emporium.plans import analytics, audits, estimates, graphs, marketplace, models, orders, publishing, reports
 from emporium.sources.tables import RawTables
 from emporium.streaming import jobs as streaming_jobs
+from emporium.streaming import master as streaming_master
 
-_MODULES = (orders, reports, audits, publishing, analytics, estimates, graphs, models, streaming_jobs)
+_MODULES = (orders, reports, audits, publishing, analytics, marketplace, estimates, graphs, models, streaming_jobs,
+            streaming_master)
 
 
 def job_catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -43,12 +46,13 @@ def _parser() -> argparse.ArgumentParser:
     r = sub.add_parser("refresh", help="check inputs, profile, batch, publish, check")
     r.add_argument("--input", required=True)
     r.add_argument("--output", required=True)
-    r.add_argument("--full", action="store_true", help="publish every month anew, as after late orders")
+    r.add_argument("--full", action="store_true", help="publish every month anew, not only those that differ")
     e = sub.add_parser("etl", help="write the master table partitioned by purchase month")
     e.add_argument("--input", required=True)
     e.add_argument("--output", required=True)
     e.add_argument("--reports")
-    for name, text in (("publish", "republish changed months"), ("check", "compare published rows")):
+    for name, text in (("publish", "publish months with newer purchases"), ("republish", "replace every month that differs"),
+                       ("check", "compare published rows")):
         c = sub.add_parser(name, help=text)
         c.add_argument("--master", required=True)
         c.add_argument("--output", required=True)
@@ -80,12 +84,15 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         _emit(publishing.daily_order_refresh(spark, args.input, args.output, full=args.full), None)
     elif args.command == "etl":
         _emit(publishing.order_etl_run(spark, args.input, args.output, args.reports), None)
-    elif args.command in ("publish", "check"):
+    elif args.command in ("publish", "republish", "check"):
         master = publishing.read_published(spark, args.master)
         if args.command == "publish":
             published = publishing.incremental_master_publish(
                 spark, master, args.output, args.ledger, input_path=args.master)
             print(f"published rows: {published.count()}")
+        elif args.command == "republish":
+            _emit(publishing.republish_changed_months(
+                spark, master, args.output, args.ledger, input_path=args.master), None, show=1000)
         else:
             _emit(publishing.require_ok(
                 publishing.publish_result_check(spark, master, args.output, args.ledger)), None)

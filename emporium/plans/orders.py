@@ -57,6 +57,20 @@ MASTER_COLUMNS = (
     *CLEAN_ORDER_COLUMNS, *ITEM_COLUMNS, *PAYMENT_COLUMNS, *REVIEW_COLUMNS,
     *CUSTOMER_COLUMNS, "revenue_tier", "payment_match",
 )
+#: The master table's columns with their types, for reading it back.
+MASTER_SCHEMA = """
+    order_id string, customer_id string, order_status string, order_purchase_timestamp timestamp_ntz,
+    order_approved_at timestamp_ntz, order_delivered_carrier_date timestamp_ntz,
+    order_delivered_customer_date timestamp_ntz, order_estimated_delivery_date timestamp_ntz,
+    delivery_days int, is_late boolean, purchase_year int, purchase_month int, purchase_dow int,
+    item_count bigint, products_value double, freight_total double, order_total double,
+    product_ids array<string>, seller_ids array<string>,
+    total_paid double, payment_types array<string>, max_installments int, payment_count bigint,
+    main_payment_type string,
+    review_score int, has_comment boolean, sentiment string, review_creation_date timestamp_ntz,
+    customer_unique_id string, customer_zip_code_prefix string, customer_city string, customer_state string,
+    geo_lat double, geo_lng double, geo_city string, revenue_tier string, payment_match boolean
+"""
 
 
 def clean_orders(orders: DataFrame) -> DataFrame:

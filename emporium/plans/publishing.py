@@ -9,6 +9,8 @@
   holding a row purchased after it is rewritten whole with dynamic partition
   overwrite, other months stay as they are. A crash before the ledger row is
   appended only repeats the same write on restart.
+* :func:`republish_changed_months` finds the months whose published rows differ
+  from the master table, as after late or changed orders, and rewrites only them.
 * :func:`publish_result_check` compares expected and published rows per month.
 * :func:`daily_order_refresh` chains the steps, one run at a time.
 """
@@ -19,9 +21,11 @@ import datetime as dt
 import threading
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
@@ -33,12 +37,14 @@ from pyspark.sql.types import (
 )
 
 from emporium import session
+from emporium.operators.digests import compare_groups
 from emporium.operators.profiling import row_count, union_all
 from emporium.plans import audits, orders, reports
 from emporium.sources.tables import RawTables
 
 PARTITION_COLUMNS = ("purchase_year", "purchase_month")
 SUCCESS = "SUCCESS"
+Month = tuple[int | None, int | None]
 
 LEDGER_SCHEMA = StructType([
     StructField("job_run_at", TimestampNTZType()),
@@ -86,17 +92,14 @@ def write_partitioned(df: DataFrame, path: str, dynamic: bool = False) -> int:
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
-    """Read a published dataset back, partition columns recovered as integers.
+    """Read a published dataset back under the master table's schema.
 
-    Fails if the path does not exist.
+    The schema is declared, not taken from the files: a dataset published on a
+    day without orders has none. Fails if the path does not exist.
     """
     if not session.exists(spark, path):
         raise FileNotFoundError(f"published dataset not found: {path}")
-    df = spark.read.parquet(path)
-    df = df.withColumns({c: F.col(c).cast("int") for c in PARTITION_COLUMNS})
-    cols = [c for c in orders.MASTER_COLUMNS if c in df.columns]
-    rest = [c for c in df.columns if c not in cols]
-    return df.select(*cols, *rest)
+    return spark.read.schema(orders.MASTER_SCHEMA).parquet(path).select(*orders.MASTER_COLUMNS)
 
 
 def stage_counts(t: RawTables) -> dict[str, int]:
@@ -153,6 +156,11 @@ def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame | None:
     return spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
 
 
+def append_to_ledger(spark: SparkSession, ledger_path: str, row: tuple) -> None:
+    """Record one run; the values come in the order of ``LEDGER_SCHEMA``."""
+    spark.createDataFrame([row], LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(ledger_path)
+
+
 def last_mark(ledger: DataFrame | None) -> tuple[bool, dt.datetime | None]:
     """(whether a successful run exists, its high-water mark)."""
     if ledger is None:
@@ -236,10 +244,72 @@ def incremental_master_publish(
 
     row = (run_at, round(time.time() - started, 3), int(summary["n"]), written,
            input_path, published_path, SUCCESS, new_mark)
-    spark.createDataFrame([row], LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(ledger_path)
+    append_to_ledger(spark, ledger_path, row)
     return read_published(spark, published_path)
 
 
+def in_months(months: Iterable[Month]) -> Column:
+    """Rows of the given months. Literal comparisons, so only their partitions are read."""
+    year, month = (F.col(c) for c in PARTITION_COLUMNS)
+    return reduce(or_, (year.eqNullSafe(F.lit(y)) & month.eqNullSafe(F.lit(m)) for y, m in months), F.lit(False))
+
+
+def _empty_month(published: DataFrame, path: str, month: Month) -> None:
+    """Leave a month without rows: dynamic overwrite replaces only months that it writes rows to."""
+    names = ("__HIVE_DEFAULT_PARTITION__" if v is None else v for v in month)
+    folder = "/".join(f"{c}={v}" for c, v in zip(PARTITION_COLUMNS, names))
+    published.drop(*PARTITION_COLUMNS).limit(0).write.mode("overwrite").parquet(f"{path}/{folder}")
+
+
+def republish_changed_months(
+    spark: SparkSession, master: DataFrame, published_path: str, ledger_path: str, input_path: str = "",
+) -> DataFrame:
+    """Replace every published month whose rows differ from the master's; leave the others untouched.
+
+    A month differs if its number of rows or any value differs; the order of rows
+    is irrelevant and repeated rows count each time. Rows without a purchase time
+    are the month (NULL, NULL). A published month that the master no longer has
+    ends up without rows. One ledger row is appended once the rewritten months
+    have been read back and agree. If a run dies before that, the next one finds
+    the months that still differ, so the published rows end up the same.
+
+    ``master`` is read twice and should be a stored table. Returns one row per
+    month of the master: rows published before and after, and whether it was
+    rewritten.
+    """
+    started = time.time()
+    run_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    keys = list(PARTITION_COLUMNS)
+    published = read_published(spark, published_path).select(*master.columns)
+    # One row per calendar month may reach the Spark driver.
+    months = compare_groups(published, master, keys).collect()
+    changed = [(r.purchase_year, r.purchase_month) for r in months if r.differs and r.new_rows]
+    gone = [(r.purchase_year, r.purchase_month) for r in months if r.differs and not r.new_rows]
+
+    written = 0
+    if changed:
+        written = write_partitioned(master.filter(in_months(changed)), published_path, dynamic=True)
+    for month in gone:
+        _empty_month(published, published_path, month)
+    after = {(r.purchase_year, r.purchase_month): r.new_rows for r in months}
+    if changed or gone:
+        rewritten = in_months(changed + gone)
+        now = read_published(spark, published_path).select(*master.columns).filter(rewritten)
+        for r in compare_groups(now, master.filter(rewritten), keys).collect():
+            if r.differs:
+                raise PublishCheckError(f"published rows differ from the master table: {r.asDict()}")
+            after[r.purchase_year, r.purchase_month] = r.old_rows
+
+    newest = master.agg(F.max("order_purchase_timestamp")).first()[0]
+    append_to_ledger(spark, ledger_path, (
+        run_at, round(time.time() - started, 3), sum(r.new_rows for r in months), written,
+        input_path, published_path, SUCCESS, newest))
+    rows = [(r.purchase_year, r.purchase_month, r.old_rows, after[r.purchase_year, r.purchase_month], r.differs)
+            for r in months if r.new_rows]
+    return spark.createDataFrame(
+        rows, "purchase_year int, purchase_month int, rows_before bigint, rows_after bigint, rewritten boolean")
+
+
 def publish_result_check(
     spark: SparkSession,
     master: DataFrame,
@@ -354,8 +424,8 @@ def daily_order_refresh(spark: SparkSession, folder: str, root: str, full: bool
 
     Each step runs only if the previous one succeeded; the ledger row is
     appended only once every published month matches. Returns that ledger row.
-    ``full`` publishes everything anew, which recovers from orders that arrived
-    late for an old month.
+    The first run, and one with ``full``, publishes every month; later runs
+    replace the months whose rows differ, those with late orders included.
     Restarting after a failure repeats the failed steps: every write either
     replaces its whole output or rewrites whole months, so no output is
     duplicated.
@@ -371,8 +441,12 @@ def daily_order_refresh(spark: SparkSession, folder: str, root: str, full: bool
         profile.coalesce(1).write.mode("overwrite").parquet(f"{root}/quality_profile")
         order_etl_run(spark, folder, master_path, reports_path=f"{root}/reports")
         master = read_published(spark, master_path)
-        incremental_master_publish(spark, master, published_path, ledger_path, input_path=master_path,
-                                   full=full, check_all=True)
+        published_before, _ = last_mark(read_ledger(spark, ledger_path))
+        if published_before and not full:
+            republish_changed_months(spark, master, published_path, ledger_path, input_path=master_path)
+        else:
+            incremental_master_publish(spark, master, published_path, ledger_path, input_path=master_path,
+                                       full=True, check_all=True)
         require_ok(publish_result_check(spark, master, published_path, ledger_path))
     ledger = read_ledger(spark, ledger_path)
     return ledger.orderBy(F.col("job_run_at").desc()).limit(1)

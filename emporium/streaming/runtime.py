@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -81,6 +82,56 @@ def latest_per_key(spark: SparkSession, output: str, keys: Sequence[str], schema
     return latest.dropDuplicates(list(keys)).select(*schema_cols)
 
 
+class VersionedTable:
+    """A table with one row per key, kept as whole versions plus the changes since the newest one.
+
+    Batches append their rows under ``changes/batch=<id>``. :meth:`fold` merges
+    the newest version with later changes into the next one, so a run reads what
+    is new and one copy of the table, not the whole log. A version counts once its
+    marker file stands. A replayed batch appends equal rows to its own folder, and
+    one row per key and batch is kept, so it changes nothing. Older versions and
+    folded changes are never read again; drop them by age.
+    """
+
+    MARKER = "_FINISHED"
+
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], schema: str):
+        self.spark, self.keys, self.schema = spark, list(keys), schema
+        self.changes, self.versions = f"{root}/changes", f"{root}/versions"
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        rows.write.mode("append").parquet(f"{self.changes}/batch={batch_id}")
+
+    def _found(self, pattern: str) -> list:
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return [status.getPath() for status in fs.globStatus(path) or []]
+
+    def _newest_version(self) -> tuple[int, str | None]:
+        """Last batch of the newest finished version, and its folder."""
+        found = [p.getParent() for p in self._found(f"{self.versions}/*/{self.MARKER}")]
+        return max(((int(p.getName().split("-")[0]), p.toString()) for p in found), default=(-1, None))
+
+    def fold(self) -> DataFrame:
+        """Write a new version if batches came in since the newest one; return the table as it stands."""
+        base, folder = self._newest_version()
+        last = max((int(p.getName().split("=")[1]) for p in self._found(f"{self.changes}/batch=*")), default=-1)
+        read = self.spark.read.schema(f"{self.schema}, batch bigint")
+        if last > base:
+            rows = read.parquet(self.changes).filter(F.col("batch") > base)
+            if folder:
+                rows = rows.unionByName(self.spark.read.schema(self.schema).parquet(folder).withColumn("batch", F.lit(base)))
+            values = [c for c in rows.columns if c not in (*self.keys, "batch")]
+            newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "batch").alias("row"))
+            folder = f"{self.versions}/{last}-{uuid.uuid4().hex}"
+            newest.select(*self.keys, "row.*").write.parquet(folder)
+            marker = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, self.MARKER)
+            marker.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).create(marker).close()
+        if folder is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(folder)
+
+
 def run_to_end(
     df: DataFrame,
     paths: StreamPaths,

@@ -174,3 +174,66 @@ def test_a_lock_excludes_runs_named_before_and_after_it(spark, scratch):
         with mine:
             with pytest.raises(publishing.RunInProgressError):
                 theirs.__enter__()
+
+
+def _files(folder, month):
+    return sorted(os.listdir(os.path.join(folder, *(f"{c}={v}" for c, v in zip(publishing.PARTITION_COLUMNS, month)))))
+
+
+def test_republishing_rewrites_only_months_that_differ(spark, odd, scratch):
+    path, pub, ledger = (os.path.join(scratch, name) for name in ("master", "pub", "ledger"))
+    publishing.write_partitioned(_master(spark, odd), path)
+    master = publishing.read_published(spark, path)
+    late, changed, twice = [r.order_id for r in master.filter("purchase_year = 2022 and purchase_month in (3, 5, 7)")
+                            .groupBy("purchase_month").agg(F.min("order_id").alias("order_id")).orderBy("purchase_month").collect()]
+    # Made up for the test: the first state lacks an order and all untimed ones, has another
+    # total for a second, repeats a third, and holds a month that later disappears.
+    ghost = master.limit(1).withColumns({"purchase_year": F.lit(1999), "purchase_month": F.lit(12)})
+    first = master.filter((F.col("order_id") != late) & F.col("purchase_year").isNotNull()).withColumn(
+        "order_total", F.when(F.col("order_id") == changed, F.lit(-1.0)).otherwise(F.col("order_total")))
+    first = first.unionByName(first.filter(F.col("order_id") == twice)).unionByName(ghost)
+    publishing.write_partitioned(first, pub)
+    untouched = _files(pub, (2022, 4))
+    report = publishing.republish_changed_months(spark, master, pub, ledger).collect()
+    assert {(r.purchase_year, r.purchase_month) for r in report if r.rewritten} == {
+        (2022, 3), (2022, 5), (2022, 7), (None, None)}
+    assert _multiset(publishing.read_published(spark, pub)) == _multiset(master)
+    assert _files(pub, (2022, 4)) == untouched
+    assert sum(r.rows_after for r in report) == master.count()
+    again = publishing.republish_changed_months(spark, master, pub, ledger).collect()
+    assert not any(r.rewritten for r in again) and all(r.rows_before == r.rows_after for r in again)
+    assert [r.output_records for r in publishing.read_ledger(spark, ledger).orderBy("job_run_at").collect()][1] == 0
+
+
+def test_days_without_orders_publish_an_empty_table(spark, sf0001, scratch):
+    import shutil
+
+    import pyarrow.parquet as pq
+    data, root = os.path.join(scratch, "data"), os.path.join(scratch, "root")
+    shutil.copytree(sf0001, data)
+    orders_file = os.path.join(data, "shop_orders.parquet")
+    os.chmod(data, 0o755), os.chmod(orders_file, 0o644)
+    pq.write_table(pq.read_table(orders_file).slice(0, 0), orders_file)
+    first = publishing.daily_order_refresh(spark, data, root).collect()[0]
+    assert (first.status, first.total_records, first.output_records, first.high_water_mark) == ("SUCCESS", 0, 0, None)
+    assert {r.stage: r.rows for r in publishing.order_etl_run_job(spark, data).collect()}["master"] == 0
+    assert publishing.read_published(spark, os.path.join(root, "published")).dtypes == _master(spark, data).dtypes
+    pq.write_table(pq.read_table(os.path.join(sf0001, "shop_orders.parquet")), orders_file)
+    second = publishing.daily_order_refresh(spark, data, root).collect()[0]
+    assert second.output_records == second.total_records == _master(spark, sf0001).count()
+
+
+def test_daily_refresh_publishes_late_orders(spark, sf0001, scratch):
+    import shutil
+
+    import pyarrow.parquet as pq
+    data, root = os.path.join(scratch, "data"), os.path.join(scratch, "root")
+    shutil.copytree(sf0001, data)
+    orders_file = os.path.join(data, "shop_orders.parquet")
+    os.chmod(data, 0o755), os.chmod(orders_file, 0o644)
+    pq.write_table(pq.read_table(orders_file).slice(1), orders_file)
+    publishing.daily_order_refresh(spark, data, root)
+    shutil.copyfile(os.path.join(sf0001, "shop_orders.parquet"), orders_file)
+    row = publishing.daily_order_refresh(spark, data, root).collect()[0]
+    assert row.status == "SUCCESS" and 0 < row.output_records < row.total_records
+    assert _multiset(publishing.read_published(spark, os.path.join(root, "published"))) == _multiset(_master(spark, sf0001))
