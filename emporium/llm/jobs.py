@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.llm.contamination import contaminated_passages
+from emporium.llm.filter_audit import failed_filters, filter_orders
 from emporium.llm.languages import fit_languages, language
+from emporium.llm.main_text import main_texts
 from emporium.llm.near_duplicates import near_duplicate_groups
+from emporium.llm.periodic_runs import with_runs
 from emporium.llm.pieces import encode_documents
 from emporium.llm.quality import fit_scorer, quality_score
 from emporium.llm.repeated_text import without_repeats
@@ -17,6 +21,10 @@ from emporium.llm.secret_scan import PATTERNS, find_secrets
 from emporium.llm.toxicity import fit_toxicity, toxicity
 
 
+#: DuckDB statement of what :func:`filter_interactions` returns, over the tables as views.
+FILTER_INTERACTIONS_SQL = (Path(__file__).parent / "filter_interactions.sql").read_text()
+
+
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
@@ -99,3 +107,39 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source, order of the text filters and step: what is kept, removed, removed before, and lost by it."""
+    docs = documents(spark, folder).select("doc_id", "text", F.coalesce("source", F.lit("")).alias("part"))
+    labels = spark.read.parquet(f"{folder}/labels.parquet").groupBy("doc_id").agg(
+        (F.max("quality") == 1).alias("good"), (F.max("toxic") == 1).alias("toxic"))
+    return filter_orders(failed_filters(docs).join(labels, "doc_id", "left"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    pages = main_texts(spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def word_runs(docs: DataFrame) -> DataFrame:
+    """Per document its runs of repeated words: their number, the one repeated most often, and digests.
+
+    Of equally often repeated runs the first counts.
+    """
+    found = with_runs(docs.select("doc_id", "text"))
+
+    def more_often(best: Column, run: Column) -> Column:
+        return F.when(run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best)
+
+    top = F.when(F.size("runs") > 0, F.reduce("runs", F.get("runs", F.lit(0)), more_often))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select("*", top.alias("top")).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "top.start", "top.length", "top.period",
+        F.call_function("div", F.col("top.length") * 1000, F.col("top.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
