@@ -23,10 +23,10 @@ from pyspark.ml.feature import (
     VectorAssembler,
 )
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.functions import features
 from emporium import session
 from emporium.session import materialize
 from emporium.operators.ranking import exact_quantiles
@@ -51,36 +51,22 @@ def _ts(d: dt.datetime):
     return F.lit(d).cast("timestamp_ntz")
 
 
-def purchase_features(t: RawTables) -> DataFrame:
-    """Per distinct cleaned order: facts known when it was placed, plus outcomes.
+def order_features(t: RawTables) -> DataFrame:
+    """Per distinct cleaned order: its buyer, items and times, plus outcomes.
 
-    Items are joined to products and sellers first and reduced to one row per
-    order before meeting the orders, so hot products and sellers are combined
-    map-side. Outcome columns (delivery, lateness) are kept for labels only.
+    Reads orders, items and customers. Items are reduced to one row per order
+    before they meet the orders. Outcome columns (delivery, lateness) are kept
+    for labels and for models that may use them.
     """
-    zip_geo = op.zip_geolocation(t.geolocation)
-    customers = op.attach_location(
-        t.customers.select("customer_id", "customer_unique_id", "customer_state", "customer_zip_code_prefix"),
-        "customer_zip_code_prefix", zip_geo, "c_")
-    sellers = op.attach_location(
-        t.sellers.select("seller_id", "seller_state", "seller_zip_code_prefix"),
-        "seller_zip_code_prefix", zip_geo, "s_")
-    products = op.clean_products(t.products, t.category_translation).select(
-        "product_id", "product_weight_g", "volume_cm3")
-    items = op.clean_items(t.order_items).join(products, "product_id", "left").join(sellers, "seller_id", "left")
-    per_order = items.groupBy("order_id").agg(
+    per_order = op.clean_items(t.order_items).groupBy("order_id").agg(
         F.count(F.lit(1)).alias("n_items"),
-        F.coalesce(F.sum("price"), F.lit(0.0)).alias("price_sum"),
-        F.coalesce(F.sum("freight_value"), F.lit(0.0)).alias("freight_sum"),
-        F.coalesce(F.sum("product_weight_g"), F.lit(0)).cast("double").alias("weight_sum"),
-        F.coalesce(F.sum("volume_cm3"), F.lit(0)).cast("double").alias("volume_sum"),
+        F.sum("price").alias("price_sum"),
+        F.sum("freight_value").alias("freight_sum"),
         F.count_distinct("seller_id").alias("n_sellers"),
-        F.collect_set("seller_state").alias("seller_states"),
-        F.avg("s_geo_lat").alias("s_lat"), F.avg("s_geo_lng").alias("s_lng"),
     )
-    o = distinct_orders(t).join(customers, "customer_id", "left").join(per_order, "order_id", "left")
+    buyers = t.customers.select("customer_id", "customer_unique_id", "customer_state")
+    o = distinct_orders(t).join(buyers, "customer_id", "left").join(per_order, "order_id", "left")
     pur, est = F.col("order_purchase_timestamp"), F.col("order_estimated_delivery_date")
-    dist = features.great_circle_km("c_geo_lat", "c_geo_lng", "s_lat", "s_lng")
     return o.select(
         "order_id", "customer_id", "customer_unique_id", "order_status", "delivery_days", "is_late",
         pur.alias("purchased_at"), "order_delivered_customer_date", est.alias("estimated_at"),
@@ -88,12 +74,7 @@ def purchase_features(t: RawTables) -> DataFrame:
         F.coalesce("n_items", F.lit(0)).cast("double").alias("n_items"),
         F.log1p(F.coalesce("price_sum", F.lit(0.0))).alias("log_price"),
         F.log1p(F.coalesce("freight_sum", F.lit(0.0))).alias("log_freight"),
-        F.log1p(F.coalesce("weight_sum", F.lit(0.0))).alias("log_weight"),
-        F.log1p(F.coalesce("volume_sum", F.lit(0.0))).alias("log_volume"),
         F.coalesce("n_sellers", F.lit(0)).cast("double").alias("n_sellers"),
-        F.when(F.array_contains("seller_states", F.col("customer_state")), 1.0).otherwise(0.0).alias("same_state"),
-        F.coalesce(F.log1p(dist), F.lit(-1.0)).alias("log_distance"),
-        F.when(dist.isNull(), 1.0).otherwise(0.0).alias("no_distance"),
         F.coalesce(F.datediff(F.to_date(est), F.to_date(pur)), F.lit(0)).cast("double").alias("promised_days"),
         F.month(pur).cast("string").alias("month"),
         F.dayofweek(pur).cast("double").alias("dow"),
@@ -102,9 +83,33 @@ def purchase_features(t: RawTables) -> DataFrame:
     )
 
 
+def parcel_features(t: RawTables) -> DataFrame:
+    """Per order what is shipped and from where: weight, volume and the sellers' states."""
+    size = [F.coalesce(F.col(f"product_{side}_cm"), F.lit(0)).cast("double") for side in ("length", "height", "width")]
+    products = t.products.select(
+        "product_id", F.col("product_weight_g").cast("double").alias("weight"), (size[0] * size[1] * size[2]).alias("volume"))
+    items = t.order_items.select("order_id", "product_id", "seller_id")
+    parcels = items.join(products, "product_id", "left").join(t.sellers.select("seller_id", "seller_state"), "seller_id", "left")
+    return parcels.groupBy("order_id").agg(
+        F.coalesce(F.sum("weight"), F.lit(0.0)).alias("weight_sum"),
+        F.coalesce(F.sum("volume"), F.lit(0.0)).alias("volume_sum"),
+        F.collect_set("seller_state").alias("seller_states"),
+    )
+
+
+def purchase_features(t: RawTables) -> DataFrame:
+    """:func:`order_features` with what is shipped and from where."""
+    both = order_features(t).join(parcel_features(t), "order_id", "left")
+    return both.withColumns({
+        "log_weight": F.log1p(F.coalesce("weight_sum", F.lit(0.0))),
+        "log_volume": F.log1p(F.coalesce("volume_sum", F.lit(0.0))),
+        "same_state": F.coalesce(F.array_contains("seller_states", F.col("state")), F.lit(False)).cast("double"),
+    })
+
+
 PURCHASE_NUMERIC = [
     "n_items", "log_price", "log_freight", "log_weight", "log_volume", "n_sellers", "same_state",
-    "log_distance", "no_distance", "promised_days", "dow", "hour", "peak",
+    "promised_days", "dow", "hour", "peak",
 ]
 PURCHASE_CATEGORICAL = ["state", "month"]
 
@@ -146,8 +151,7 @@ def _classify(train: DataFrame, score: DataFrame, categorical, numeric, label: s
     return model.transform(_categories(score, categorical)).withColumn("p", vector_to_array("probability")[1])
 
 
-def _delivered_examples(t: RawTables) -> DataFrame:
-    f = purchase_features(t)
+def _delivered(f: DataFrame) -> DataFrame:
     return f.filter(
         (F.col("order_status") == "delivered") & F.col("purchased_at").isNotNull()
         & F.col("order_delivered_customer_date").isNotNull())
@@ -155,7 +159,7 @@ def _delivered_examples(t: RawTables) -> DataFrame:
 
 def late_delivery_model(t: RawTables) -> DataFrame:
     """Probability of late delivery from facts known at purchase; scores orders from the cutoff on."""
-    ex = materialize(_delivered_examples(t).withColumn("label", F.col("is_late").cast("double")))
+    ex = materialize(_delivered(purchase_features(t)).withColumn("label", F.col("is_late").cast("double")))
     train = ex.filter(F.col("purchased_at") < _ts(SPLIT))
     score = ex.filter(F.col("purchased_at") >= _ts(SPLIT))
     out = _classify(train, score, PURCHASE_CATEGORICAL, PURCHASE_NUMERIC, "label", 0.01, "late_delivery")
@@ -173,7 +177,7 @@ def delivery_days_model(t: RawTables) -> DataFrame:
     state holding most orders is never gathered in one task. States unseen
     in training fall back to the overall median.
     """
-    ex = materialize(_delivered_examples(t).filter(F.col("delivery_days").isNotNull()).select(
+    ex = materialize(_delivered(order_features(t)).filter(F.col("delivery_days").isNotNull()).select(
         "order_id", "state", "peak", "purchased_at", F.col("delivery_days").cast("double").alias("y")))
     train = ex.filter(F.col("purchased_at") < _ts(SPLIT))
     score = ex.filter(F.col("purchased_at") >= _ts(SPLIT))
@@ -188,16 +192,39 @@ def delivery_days_model(t: RawTables) -> DataFrame:
     return scored.select("order_id", pred.alias("predicted_days"))
 
 
+def freight_cost_model(t: RawTables) -> DataFrame:
+    """An order's freight quoted at checkout, from its parcels and the places they go between.
+
+    A carrier charges per item by weight and distance, so the mean freight per
+    item is fitted by a linear model and multiplied by the number of items. The
+    fit minimises Huber's loss: close to absolute error, which quotes are judged
+    by, and hardly moved by a few odd charges.
+    """
+    freight = op.order_item_totals(t.order_items).select("order_id", F.col("freight_total").alias("paid"))
+    f = order_features(t).drop("log_freight").join(parcel_features(t), "order_id").join(freight, "order_id")
+    ex = materialize(f.filter(F.col("purchased_at").isNotNull() & F.col("paid").isNotNull()).select(
+        "order_id", "purchased_at", "state", "n_items", (F.col("paid") / F.col("n_items")).alias("y"),
+        F.coalesce(F.array_min("seller_states"), F.lit("none")).alias("seller_state"),
+        F.coalesce(F.array_contains("seller_states", F.col("state")), F.lit(False)).cast("double").alias("same_state"),
+        (F.col("weight_sum") / F.col("n_items")).alias("weight"),
+        (F.col("volume_sum") / F.col("n_items")).alias("volume"),
+        (F.exp("log_price") / F.col("n_items")).alias("price"),
+    ))
+    places, numeric = ["state", "seller_state"], ["same_state", "weight", "volume", "price", "n_items"]
+    regression = LinearRegression(featuresCol="features", labelCol="y", loss="huber", regParam=0.001, maxIter=200)
+    train = ex.filter(F.col("purchased_at") < _ts(SPLIT))
+    model = fit_saved(Pipeline(stages=[*_stages(places, numeric), regression]), _categories(train, places), "freight_cost")
+    out = model.transform(_categories(ex.filter(F.col("purchased_at") >= _ts(SPLIT)), places))
+    quote = F.greatest(F.col("prediction") * F.col("n_items"), F.lit(0.0))
+    return out.select("order_id", quote.alias("predicted_freight"))
+
+
 def _review_examples(t: RawTables) -> DataFrame:
-    f = purchase_features(t)
     review = op.latest_order_review(t.order_reviews).select("order_id", "review_score")
-    pay = op.order_payment_summary(t.order_payments).select("order_id", "max_installments", "main_payment_type")
-    ex = f.join(review, "order_id", "inner").filter(F.col("review_score").isNotNull()).join(pay, "order_id", "left")
+    ex = order_features(t).join(review, "order_id", "inner").filter(F.col("review_score").isNotNull())
     late_days = F.datediff(F.to_date("order_delivered_customer_date"), F.to_date("estimated_at"))
     return ex.select(
         "*",
-        F.coalesce("main_payment_type", F.lit("none")).alias("pay_type"),
-        F.coalesce(F.col("max_installments").cast("double"), F.lit(0.0)).alias("installments"),
         F.coalesce(F.col("delivery_days").cast("double"), F.lit(-1.0)).alias("days"),
         F.col("delivery_days").isNull().cast("double").alias("undelivered"),
         F.col("is_late").cast("double").alias("late"),
@@ -212,11 +239,11 @@ def negative_review_model(t: RawTables) -> DataFrame:
     ex = materialize(_review_examples(t))
     train = ex.filter(F.col("purchased_at") < _ts(SPLIT))
     score = ex.filter(F.col("purchased_at") >= _ts(SPLIT))
-    numeric = ["days", "undelivered", "late", "late_days", "late_days_pos", "installments", "n_items",
+    numeric = ["days", "undelivered", "late", "late_days", "late_days_pos", "n_items",
                "log_price", "log_freight", "n_sellers", "promised_days"]
     # Customer state adds many sparse columns and little signal here; leaving it
     # out and regularising more keeps small samples from overfitting.
-    out = _classify(train, score, ["order_status", "pay_type"], numeric, "label", 0.05, "negative_review")
+    out = _classify(train, score, ["order_status"], numeric, "label", 0.05, "negative_review")
     return out.select("order_id", F.col("p").alias("p_negative"))
 
 
@@ -252,7 +279,7 @@ def customer_repurchase_model(t: RawTables) -> DataFrame:
     regularised logistic regression keeps predictions near the base rate
     when repeat buying carries little signal.
     """
-    f = purchase_features(t).filter(F.col("purchased_at").isNotNull() & F.col("customer_unique_id").isNotNull())
+    f = order_features(t).filter(F.col("purchased_at").isNotNull() & F.col("customer_unique_id").isNotNull())
     first = f.groupBy("customer_unique_id").agg(
         F.min(F.struct("purchased_at", "order_id")).alias("_first"))
     first = first.select("customer_unique_id", F.col("_first.purchased_at").alias("first_at"),
@@ -358,6 +385,10 @@ def delivery_days_model_job(spark: SparkSession, folder: str) -> DataFrame:
     return delivery_days_model(RawTables(spark, folder))
 
 
+def freight_cost_model_job(spark: SparkSession, folder: str) -> DataFrame:
+    return freight_cost_model(RawTables(spark, folder))
+
+
 def category_demand_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
     return category_demand_forecast(RawTables(spark, folder))
 

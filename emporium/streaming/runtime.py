@@ -132,16 +132,16 @@ class VersionedTable:
         return self.spark.read.schema(self.schema).parquet(folder)
 
 
-def run_to_end(
+def start_to_end(
     df: DataFrame,
     paths: StreamPaths,
     output_mode: str,
     sink: Callable[[DataFrame, int], None] | None = None,
     name: str | None = None,
 ) -> StreamingQuery:
-    """Process everything available now, in as many batches as the source
-    allows, then stop. Progress is kept in the checkpoint, so the next run
-    resumes after the last committed batch."""
+    """Start processing everything available now, in as many batches as the
+    source allows; the query then stops by itself. Progress is kept in the
+    checkpoint, so the next run resumes after the last committed batch."""
     writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", paths.checkpoint)
     if name:
         writer = writer.queryName(name)
@@ -149,6 +149,17 @@ def run_to_end(
         writer = writer.foreachBatch(sink)
     else:
         writer = writer.format("parquet").option("path", paths.output)
-    query = writer.trigger(availableNow=True).start()
+    return writer.trigger(availableNow=True).start()
+
+
+def run_to_end(
+    df: DataFrame,
+    paths: StreamPaths,
+    output_mode: str,
+    sink: Callable[[DataFrame, int], None] | None = None,
+    name: str | None = None,
+) -> StreamingQuery:
+    """Like :func:`start_to_end`, and wait until the query has stopped."""
+    query = start_to_end(df, paths, output_mode, sink, name)
     query.awaitTermination()
     return query

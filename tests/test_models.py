@@ -158,3 +158,31 @@ def test_scoring_after_observed_write(spark, sf0001, scratch):
     rows = models.late_delivery_model_job(spark, sf0001).collect()
     assert rows and all(0 <= r.p_late <= 1 for r in rows)
     assert models.review_text_sentiment_model_job(spark, sf0001).collect()
+
+
+def test_freight_quotes_beat_medians_per_item_count(spark, sf01):
+    t, o = _orders(spark, sf01)
+    ex = o.join(op.order_item_totals(t.order_items), "order_id").filter(
+        F.col("freight_total").isNotNull() & F.col("order_purchase_timestamp").isNotNull()).select(
+        "order_id", "item_count", F.col("freight_total").alias("y"), F.col("order_purchase_timestamp").alias("ts")).toPandas()
+    train, test = ex[ex.ts < SPLIT], ex[ex.ts >= SPLIT]
+    pred = models.freight_cost_model_job(spark, sf01).toPandas()
+    assert len(pred) == len(test) and np.isfinite(pred.predicted_freight).all() and (pred.predicted_freight >= 0).all()
+    test = test.merge(pred, on="order_id")
+    base = test.item_count.map(train.groupby("item_count").y.median()).fillna(train.y.median())
+    # Every set of orders is quoted better than by medians, a large one clearly so.
+    margin = 0.8 if len(test) >= 500 else 1.0
+    assert (test.y - test.predicted_freight).abs().mean() < margin * (test.y - base).abs().mean()
+
+
+@pytest.mark.parametrize("model, tables", [
+    ("late_delivery_model", "shop_orders order_items customers sellers products"),
+    ("delivery_days_model", "shop_orders order_items customers"),
+    ("negative_review_model", "shop_orders order_items order_reviews customers"),
+    ("customer_repurchase_model", "shop_orders customers order_items order_payments order_reviews"),
+    ("freight_cost_model", "order_items shop_orders customers sellers products"),
+])
+def test_models_need_only_their_own_tables(spark, sf0001, scratch, model, tables):
+    for name in tables.split():
+        os.symlink(os.path.join(sf0001, f"{name}.parquet"), os.path.join(scratch, f"{name}.parquet"))
+    assert getattr(models, f"{model}_job")(spark, scratch).count() > 0
