@@ -18,7 +18,7 @@ from emporium.llm.pieces import encode_documents
 from emporium.llm.quality import fit_scorer, quality_score
 from emporium.llm.repeated_text import without_repeats
 from emporium.llm.secret_scan import PATTERNS, find_secrets
-from emporium.llm.toxicity import fit_toxicity, toxicity
+from emporium.llm.toxicity import fit_toxicity, toxicity, training_documents
 
 
 #: DuckDB statement of what :func:`filter_interactions` returns, over the tables as views.
@@ -89,10 +89,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity of every document; a fifth of the documents is held out from learning."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    docs = documents(spark, folder).select("doc_id", "text", held_out.alias("held_out"))
-    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
-    model = fit_toxicity(docs.filter(~F.col("held_out")).join(labels, "doc_id"))
-    scored = docs.select("doc_id", "held_out", toxicity(F.col("text"), model).alias("score"))
+    docs = documents(spark, folder).select("doc_id", "text")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").filter(~held_out)
+    model = fit_toxicity(training_documents(docs, labels))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 

@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from emporium.llm.sampling import chosen
+
 #: Runs of letters; longer ones are read in parts.
 WORD = re.compile(r"[^\W\d_]{1,40}")
 #: Probability of a character that no piece covers, in any language.
@@ -101,22 +103,22 @@ def fit_languages(labelled: DataFrame, model_path: str) -> tuple[list[str], list
     """Pieces, languages and piece probabilities from documents with ``text`` and ``lang``.
 
     Rows without either are ignored. About ``TRAINING_DOCUMENTS`` documents per
-    language are read, chosen by a hash of their text.
+    language are read, chosen by a hash of their id and text.
     """
-    rows = labelled.select("text", "lang").dropna()
+    rows = labelled.dropna(subset=["text", "lang"])
     sizes = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
     pieces = vocabulary(model_path)
     if not sizes:
         return pieces, [], np.zeros((len(pieces), 0))
-    share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, int(1_000_000 * min(1, TRAINING_DOCUMENTS / n)))])
-    chosen = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")])
+    share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, TRAINING_DOCUMENTS / n))])
+    sample = rows.filter(chosen(rows, share[F.col("lang")])).select("text", "lang")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             words = pd.DataFrame({"lang": batch["lang"], "word": [WORD.findall(t.lower()) for t in batch["text"]]}).explode("word")
             yield words.dropna().groupby(["lang", "word"]).size().reset_index(name="n")
 
-    counted = chosen.mapInPandas(count, "lang string, word string, n bigint").groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    counted = sample.mapInPandas(count, "lang string, word string, n bigint").groupBy("lang", "word").agg(F.sum("n").alias("n"))
     languages = sorted(sizes)
     return pieces, languages, learn_pieces(counted.toPandas(), pieces, languages)
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType, StringType
 
 from emporium.llm.hashing import WHITE, mix, range_hashes, shingle_hashes, word_spans
+from emporium.llm.sampling import chosen
 from emporium.session import materialize
 
 FEATURES = 512
@@ -135,10 +136,9 @@ def fit_scorer(docs: DataFrame) -> tuple[np.ndarray, float]:
     if not len(patterns):
         return np.zeros(FEATURES), 0.0
     good = posteriors(patterns)
-    keep = min(1.0, TRAINING_DOCUMENTS / patterns["n"].sum())
-    chosen = docs.select("text").filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * keep))
+    sample = docs.filter(chosen(docs, min(1.0, TRAINING_DOCUMENTS / patterns["n"].sum())))
     belief = F.create_map(*[F.lit(x) for p in good.items() for x in (p[0], float(p[1]))])[votes("text")]
-    sample = materialize(chosen.select(features("text").alias("f"), belief.alias("good")))
+    sample = materialize(sample.select(features("text").alias("f"), belief.alias("good")))
     both = F.explode(F.array(F.struct(F.lit(1.0).alias("label"), F.col("good").alias("weight")), F.struct(F.lit(0.0).alias("label"), (1 - F.col("good")).alias("weight"))))
     rows = sample.select(array_to_vector("f").alias("features"), both.alias("l")).select("features", "l.*").filter("weight > 0.0001")
     model = LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=60).fit(rows)

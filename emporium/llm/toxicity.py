@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporium.llm.hashing import mix
+from emporium.llm.sampling import chosen
+from emporium.session import stored
 
 #: Places of the further characters of a subsequence: four with up to two in between, or five to eight in a row.
 PATTERNS = [(a, b, c) for a in (1, 2, 3) for b in range(a + 1, a + 4) for c in range(b + 1, b + 4) if c <= 5]
@@ -155,6 +157,19 @@ def worst_words(text: Column, weights: np.ndarray, bias: float) -> Column:
     return score(text)
 
 
+def training_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """As many labelled documents (text, toxic) as training takes, stored.
+
+    They are chosen among the labels (doc_id, toxic), so only their texts are
+    fetched, and at most about twice ``TRAINING_DOCUMENTS`` ids go to the documents.
+    """
+    labels = labels.select("doc_id", "toxic").dropna()
+    sizes = {r.toxic: r["count"] for r in labels.groupBy("toxic").count().collect()}
+    share = F.when(F.col("toxic") == 1, TRAINING_DOCUMENTS / sizes.get(1, 1)).otherwise(TRAINING_DOCUMENTS / sizes.get(0, 1))
+    wanted = labels.filter(chosen(labels, share))
+    return stored(docs.select("doc_id", "text").join(F.broadcast(wanted), "doc_id"))
+
+
 def fit_toxicity(labelled: DataFrame) -> Model | None:
     """A model from documents with ``text`` and ``toxic`` (0 or 1); None without examples of both.
 
@@ -163,12 +178,12 @@ def fit_toxicity(labelled: DataFrame) -> Model | None:
     follows the same word count as one: neither a document's own vocabulary nor
     its copies weigh much, while insults turn up in ever new places.
     """
-    rows = labelled.select("text", "toxic").dropna()
+    rows = labelled.dropna(subset=["text", "toxic"])
     sizes = {r.toxic: r["count"] for r in rows.groupBy("toxic").count().collect()}
     if not (sizes.get(0) and sizes.get(1)):
         return None
     share = F.when(F.col("toxic") == 1, min(1.0, TRAINING_DOCUMENTS / sizes[1])).otherwise(min(1.0, TRAINING_DOCUMENTS / sizes[0]))
-    sample = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < 1_000_000 * share)
+    sample = rows.filter(chosen(rows, share)).select("text", "toxic")
 
     other = r"[^\p{L}]+"
     cut = lambda w: F.transform(F.sequence(F.lit(1), F.length(w) - PIECE + STEP, F.lit(STEP)), lambda i: F.substring(w, i, PIECE))

@@ -45,7 +45,10 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     ``valid_to`` is exclusive, and NULL while the rule stands. Entries with a
     NULL rule, time or ``listed`` are ignored; a NULL list is a list of its own.
     """
-    dated = entries.select("list", F.lower("rule").alias("rule"), "listed", "changed_at").dropna(subset=["rule", "listed", "changed_at"])
+    host = F.substring_index("rule", "/", 1)
+    # Hosts are the same in any case, paths are not.
+    rule = F.concat(F.lower(host), F.substr("rule", F.length(host) + 1))
+    dated = entries.select("list", rule.alias("rule"), "listed", "changed_at").dropna(subset=["rule", "listed", "changed_at"])
     states = dated.groupBy("list", "rule", "changed_at").agg(F.max("listed").alias("listed"))
     history = Window.partitionBy("list", "rule").orderBy("changed_at")
     changes = states.withColumn("was_listed", F.coalesce(F.lag("listed").over(history), F.lit(False))).filter("listed != was_listed")
@@ -66,7 +69,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     span = F.struct("valid_from", "valid_to", F.coalesce("list", F.lit("unnamed")).alias("list"))
     history = validity_intervals(entries).groupBy("rule").agg(F.collect_list(span).alias("history"))
     pages = captures.select("page_id", "url", "fetched_at")
-    asked = pages.withColumn("rule", F.explode_outer(rules_for(F.lower("url"))))
+    asked = pages.withColumn("rule", F.explode_outer(rules_for(F.col("url"))))
 
     def in_force(s: Column) -> Column:
         return (s["valid_from"] <= F.col("fetched_at")) & (s["valid_to"].isNull() | (F.col("fetched_at") < s["valid_to"]))
