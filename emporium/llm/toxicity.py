@@ -35,7 +35,7 @@ FACTORS = mix(np.arange(1, 9, dtype=np.uint64)) | np.uint64(1)
 LANDMARKS = 240
 #: Labelled documents of each class that are read for training, and words on which the machine is trained.
 TRAINING_DOCUMENTS, TRAINING_WORDS = 3_000, 8_000
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
 #: Longer words are cut into pieces of so many letters; a piece starts every STEP letters, so a word of up to 13 letters is whole in one.
 LONGEST_WORD, PIECE, STEP = 50, 16, 4
 SPELLED_OUT = re.compile(r"(?<!\w)(?:[^\W\d_][ .*_-]){3,}[^\W\d_](?!\w)")
@@ -124,6 +124,15 @@ def _word_scores(words: list[str], weights: np.ndarray, bias: float) -> np.ndarr
     return np.bincount(word, value * weights[feature], len(words)) + bias
 
 
+def distinct_words(text: str | None) -> set[str]:
+    """The words to be scored; long ones are cut into pieces."""
+    lower = (text or "").lower()
+    words = {*lower.split(), *SPELLED_OUT.findall(lower)}
+    if max(map(len, words), default=0) > LONGEST_WORD:
+        words = {piece for word in words for piece in pieces(word)}
+    return words
+
+
 def worst_words(text: Column, weights: np.ndarray, bias: float) -> Column:
     """The three highest scores of the text's distinct words, ascending, and how many words stood a chance (log).
 
@@ -135,23 +144,19 @@ def worst_words(text: Column, weights: np.ndarray, bias: float) -> Column:
         empty = float(_word_scores([""], weights, bias)[0])
         known: dict[str, float] = {}
         for texts in batches:
-            split = []
-            for text in texts:
-                lower = (text or "").lower()
-                words = {*lower.split(), *SPELLED_OUT.findall(lower)}
-                if max(map(len, words), default=0) > LONGEST_WORD:
-                    words = {piece for word in words for piece in pieces(word)}
-                split.append(words)
-            if len(known) > REMEMBERED_WORDS:
-                known = {}
-            new = list(set().union(*split).difference(known))
-            for i in range(0, len(new), 20_000):
-                part = new[i : i + 20_000]
-                known.update(zip(part, _word_scores(part, weights, bias).tolist()))
             rows = []
-            for words in split:
-                top = sorted([known[w] for w in words] or [empty])[-3:]
-                rows.append([top[-1]] * (3 - len(top)) + top + [float(np.log1p(len(words)))])
+            # A few texts at a time: their words take many times the room of the texts.
+            for i in range(0, len(texts), 500):
+                split = list(map(distinct_words, texts.iloc[i : i + 500]))
+                if len(known) > REMEMBERED_WORDS:
+                    known = {}
+                new = list(set().union(*split).difference(known))
+                for j in range(0, len(new), 5_000):
+                    part = new[j : j + 5_000]
+                    known.update(zip(part, _word_scores(part, weights, bias).tolist()))
+                for words in split:
+                    top = sorted([known[w] for w in words] or [empty])[-3:]
+                    rows.append([top[-1]] * (3 - len(top)) + top + [float(np.log1p(len(words)))])
             yield pd.Series(rows)
 
     return score(text)
