@@ -5,12 +5,14 @@ are all 120 pairs of collections, so 48 minhashes do the work of 720. Two
 documents of similarity 0.8 agree in no pair with a probability of 0.0002.
 
 Documents that share a key are candidates, and every link is confirmed on the
-full shingle sets. Within a key's bucket, members are compared with the most
-typical one, then with more leaders in each round; whatever has become one group
-meanwhile needs no further comparison. Nor does a pair whose sets hold too few shingles
-known from other groups to reach the similarity: a copy edited so much that it stays
-apart is mostly recognised by the words that only it has. A bucket of ten thousand
-copies thus costs some ten thousand comparisons, and no link is left out.
+full shingle sets. At first every set is compared with one other, the most typical
+that it shares a key with, which already joins most copies of a text. Then a key's
+bucket only matters if it has members of several groups. They are compared with the
+bucket's most typical member, then with more leaders in each round, until the bucket
+is one group. A pair is passed over if its sets hold too few shingles known from other
+groups to reach the similarity: a copy edited so much that it stays apart is mostly
+recognised by the words that only it has. A bucket of ten thousand copies thus costs
+some ten thousand comparisons, and every pair that shares a key is decided.
 """
 
 from __future__ import annotations
@@ -77,18 +79,34 @@ def signatures(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("doc_id", signature("text").alias("s")).select("doc_id", "s.*")
 
 
-def shared_buckets(sets: DataFrame) -> DataFrame:
-    """(bucket, id, n_shingles, met) for every table key that two or more sets have.
+def shared_keys(sets: DataFrame) -> DataFrame:
+    """``sets`` (id, n_shingles, component, keys) with only the collection keys that also stand in another component.
 
-    ``met`` counts how often the set's collections occur in others: among edited
-    copies of one text it is highest for the text itself.
+    ``met`` counts how often these keys occur: among edited copies of one text
+    it is highest for the text itself. Two sets only share a table key where two
+    of their collections agree, so sets with fewer than two such keys are left out.
+    """
+    single = sets.select("id", "n_shingles", "component", F.explode("keys").alias("key"))
+    ends = [F.min("component").alias("low"), F.max("component").alias("high")]
+    met = single.groupBy("key").agg(F.count("*").alias("n"), *ends).filter("low < high")
+    held = single.join(met.select("key", "n"), "key").groupBy("id", "n_shingles", "component")
+    return held.agg(F.sort_array(F.collect_list("key")).alias("keys"), F.sum("n").alias("met")).filter(F.size("keys") > 1)
+
+
+def hub_pairs(held: DataFrame) -> DataFrame:
+    """(a, b): every set with the most typical set that it shares a table key with.
 
-    A pair of collections can only meet where both do, so collections that no
-    other set shares are left out before the pairs are formed.
+    A collection key names its most typical set. Two keys of a set that name the
+    same one are a pair of collections that both have, hence a table key.
     """
-    single = sets.select("id", "n_shingles", F.posexplode("keys").alias("at", "key"))
-    met = single.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
-    left = single.join(met, "key").groupBy("id", "n_shingles").agg(F.sort_array(F.collect_list("key")).alias("keys"), F.sum("n").alias("met"))
+    single = held.select("id", "met", F.explode("keys").alias("key"))
+    hubs = single.groupBy("key").agg(F.max(F.struct("met", "id")).alias("hub"))
+    named = single.join(hubs, "key").groupBy("id", "hub").agg(F.count("*").alias("n")).filter("n > 1 AND id != hub.id")
+    return named.groupBy("id").agg(F.max("hub").alias("hub")).select(F.col("id").alias("a"), F.col("hub.id").alias("b"))
+
+
+def shared_buckets(held: DataFrame) -> DataFrame:
+    """(bucket, id, n_shingles, met, component) for every table key with sets of several components."""
     size = F.size("keys")
     pairs = F.flatten(
         F.transform(
@@ -96,10 +114,11 @@ def shared_buckets(sets: DataFrame) -> DataFrame:
             lambda i: F.transform(F.slice("keys", i + 1, size), lambda other: F.xxhash64(F.element_at("keys", i), other)),
         )
     )
-    rows = stored(left.filter(size > 1).select("id", "n_shingles", "met", F.explode(pairs).alias("bucket")))
+    rows = stored(held.select("id", "n_shingles", "met", "component", F.explode(pairs).alias("bucket")))
     # Near-identical sets meet in most of their keys; of buckets with the same members, one is enough.
     digests = [F.sum(F.xxhash64("id", F.lit(i)).cast("decimal(20)")).alias(f"digest_{i}") for i in (0, 1)]
-    full = rows.groupBy("bucket").agg(F.count("*").alias("n"), *digests).filter("n > 1")
+    ends = [F.min("component").alias("low"), F.max("component").alias("high")]
+    full = rows.groupBy("bucket").agg(F.count("*").alias("n"), *ends, *digests).filter("low < high")
     full = full.groupBy("n", "digest_0", "digest_1").agg(F.min("bucket").alias("bucket"))
     return rows.join(full.select("bucket"), "bucket", "left_semi")
 
@@ -119,7 +138,8 @@ def with_shared(rows: DataFrame, shingles: DataFrame) -> DataFrame:
     A later link joins two components, so its common shingles are among these.
     Sets without any are left out.
     """
-    sets = rows.select("id", "component").distinct().join(shingles, "id")
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sets = rows.select("id", "component").distinct().join(shingles, "id").repartition(tasks, "id")  # a small table grows here
     held = sets.select("id", "component", F.explode("shingles").alias("shingle"))
     spread = held.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
     shared = held.join(spread, "shingle", "left_semi").groupBy("id").agg(F.count("*").alias("shared"))
@@ -170,18 +190,26 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     signed = stored(signatures(docs, width))
     filled = signed.filter("n_shingles > 0")
     sets = filled.groupBy("set_key").agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("keys").alias("keys"))
-    sets = stored(sets.filter(F.col("id").isNotNull()))
-    rows = stored(shared_buckets(sets).select("*", F.col("id").alias("component"), F.col("n_shingles").alias("shared")))
+    sets = stored(sets.filter(F.col("id").isNotNull()).withColumn("component", F.col("id")))
+    held = stored(shared_keys(sets))
 
     @F.pandas_udf(ArrayType(LongType()))
     def full_set(texts: pd.Series) -> pd.Series:
         return pd.Series([shingle_set(t, width).view(np.int64) for t in texts], dtype=object)
 
-    wanted = rows.select(F.col("id").alias("doc_id")).distinct()
+    wanted = held.select(F.col("id").alias("doc_id"))
     texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
     shingles = stored(texts.select(F.col("doc_id").alias("id"), full_set("text").alias("shingles")))
 
-    named = sets.select("set_key", F.col("id").alias("component"))
+    named = sets.select("set_key", "component")
+    links = stored(confirmed(hub_pairs(held), shingles, percent))
+    if not links.isEmpty():
+        merges = stored(merged_components(links))
+        held, named = renamed(held, merges), renamed(named, merges)
+    # What is left to find lies between components; few sets have enough shingles in common with other ones.
+    able = stored(with_shared(stored(held), shingles).filter(100 * F.col("shared") >= percent * F.col("n_shingles")))
+    rows = stored(shared_buckets(stored(shared_keys(able))).join(able.select("id", "shared"), "id"))
+
     for turn in count():
         if rows.isEmpty():
             break
