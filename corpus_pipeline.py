@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.llm.contamination import contaminated_passages
+from emporium.llm.contamination import without_items
 from emporium.llm.jobs import documents, piece_model
 from emporium.llm.near_duplicates import near_duplicate_groups
 from emporium.llm.pieces import encode_documents
@@ -39,10 +39,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark item or an edited copy of one."""
-    rows = with_row_numbers(docs)
-    texts = rows.select(F.col("row").alias("doc_id"), "text")
-    leaked = contaminated_passages(texts, spark.read.parquet(f"{folder}/benchmark.parquet")).select(F.col("doc_id").alias("row")).distinct()
-    return rows.join(leaked, "row", "left_anti").select(docs.columns)
+    return without_items(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,19 +1,21 @@
 """Find passages of benchmark items in training documents, copied, edited or paraphrased.
 
-Every pair of neighbouring words of an item serves as a seed, however common it
-is: a copy that scores one half has such a pair, unless words were put between
-all of its words. Where a document has a seed of an item and enough of its words
-around it, the item is aligned with these words by the Smith-Waterman algorithm,
-which tolerates changed, added and dropped words, and the alignment's score decides.
+The rarer half of each item's pairs of neighbouring words, with all that are as rare,
+serve as seeds. Rarity is counted over the items, not over the documents, so copies of an item in the corpus don't make
+its seeds common, and a word of a document leads to few items however many there are.
+Where a document has a seed of an item and enough of its words around it, the item is
+aligned with these words by the Smith-Waterman algorithm, which tolerates changed,
+added and dropped words, and the alignment's score decides.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emporium.llm.hashing import word_hashes
@@ -22,6 +24,8 @@ from emporium.llm.hashing import word_hashes
 SAME, CHANGED, GAP = 1.0, -0.5, -0.5
 #: Seeds of benchmark items sent to the tasks at a time (8 bytes each, and their owners); more go in further passes.
 SEEDS_PER_PASS = 2_000_000
+#: Least score of a match, unless the whole item is there: fewer words in common are met by chance.
+LEAST_SCORE = 4.5
 #: Item words that are looked up in a document at a time.
 WORDS_AT_ONCE = 1_000_000
 
@@ -72,7 +76,7 @@ def item_words(benchmark: DataFrame) -> Iterator[pd.DataFrame]:
 
 
 def _seeds(spelled: np.ndarray, sizes: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All pairs of neighbouring words in the items, sorted: pair, item, position in the item.
+    """Rare pairs of neighbouring words in the items, sorted: pair, item, position in the item.
 
     ``spelled`` has the items' words one after another, as numbers under ``base`` - 1.
     The word of a one-word item is paired with ``base`` - 1.
@@ -82,8 +86,14 @@ def _seeds(spelled: np.ndarray, sizes: np.ndarray, base: int) -> tuple[np.ndarra
     alone = sizes[owner] == 1
     first = np.flatnonzero(alone | np.append(owner[1:] == owner[:-1], False))
     pairs = spelled[first] * base + np.where(alone, base - 1, np.roll(spelled, -1))[first]
-    order = np.argsort(pairs, kind="stable")
-    return pairs[order], owner[first][order], position[first][order]
+    owner, position = owner[first], position[first]
+    _, which, count = np.unique(pairs, return_inverse=True, return_counts=True)
+    held = count[which]
+    in_item = np.bincount(owner)
+    median = held[np.lexsort((held, owner))][np.cumsum(in_item) - in_item + (in_item - 1) // 2]
+    rare = np.flatnonzero(held <= median[owner])
+    order = rare[np.argsort(pairs[rare], kind="stable")]
+    return pairs[order], owner[order], position[order]
 
 
 def contaminated_passages(docs: DataFrame, benchmark: DataFrame, share: float = 0.5) -> DataFrame:
@@ -91,23 +101,44 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, share: float =
 
     ``score`` is the alignment's score over that of a perfect copy, at least
     ``share``; words are counted from 0, ``end_word`` is exclusive. An item is
-    reported once per document, at its best place. Items of up to eight words
-    count only if whole. Empty items and documents match nothing.
+    reported once per document, at its best place. Items of six to eight words
+    may have one or two words changed, shorter ones count only if whole. Empty items and
+    documents match nothing. Rows that repeat a doc_id are searched one by one.
     """
-    passes = [_aligned(docs, items, share) for items in item_words(benchmark)]
-    if not passes:
-        item_type = benchmark.schema["item_id"].dataType.simpleString()
-        doc_type = docs.schema["doc_id"].dataType.simpleString()
-        return docs.sparkSession.createDataFrame([], f"doc_id {doc_type}, item_id {item_type}, score double, first_word int, end_word int")
-    found = passes[0]
-    for more in passes[1:]:
-        found = found.unionByName(more)
-    return found
-
-
-def _aligned(docs: DataFrame, items: pd.DataFrame, share: float) -> DataFrame:
+    doc_type, item_type = (t.schema[c].dataType.simpleString() for t, c in ((docs, "doc_id"), (benchmark, "item_id")))
+    schema = f"doc_id {doc_type}, item_id {item_type}, score double, first_word int, end_word int"
+
+    def found(items: pd.DataFrame) -> DataFrame:
+        passages = passage_finder(items, share)
+
+        def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                rows = [(doc_id, *p) for doc_id, text in zip(batch["doc_id"], batch["text"]) for p in passages(text)]
+                yield pd.DataFrame(rows, columns=["doc_id", "item_id", "score", "first_word", "end_word"])
+
+        return docs.select("doc_id", "text").mapInPandas(search, schema)
+
+    return reduce(DataFrame.unionByName, map(found, item_words(benchmark)), docs.sparkSession.createDataFrame([], schema))
+
+
+def without_items(docs: DataFrame, benchmark: DataFrame, share: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` in whose text :func:`contaminated_passages` finds no item; a NULL text holds none."""
+    for items in item_words(benchmark):
+        docs = docs.filter(~_holds_item(passage_finder(items, share))("text"))
+    return docs
+
+
+def _holds_item(passages: Callable[[str | None], Iterator[tuple]]) -> Callable[[str], Column]:
+    @F.pandas_udf("boolean")
+    def holds(texts: pd.Series) -> pd.Series:
+        return pd.Series([any(True for _ in passages(t)) for t in texts], dtype=bool)
+
+    return holds
+
+
+def passage_finder(items: pd.DataFrame, share: float) -> Callable[[str | None], Iterator[tuple]]:
+    """A function that yields (item_id, score, first_word, end_word) for every one of ``items`` that a text holds."""
     ids, words = items["item_id"].tolist(), items["words"].tolist()
-    item_type = "bigint" if pd.api.types.is_integer_dtype(items["item_id"]) else "string"
     sizes = np.array([len(w) for w in words])
     vocabulary, spelled = np.unique(np.concatenate(words), return_inverse=True)
     begins, base = np.cumsum(sizes) - sizes, len(vocabulary) + 1
@@ -158,16 +189,9 @@ def _aligned(docs: DataFrame, items: pd.DataFrame, share: float) -> DataFrame:
         best: dict[int, tuple] = {}
         for o, size, low, high in zip(*(x[enough].tolist() for x in (owners, lengths, low_end, high_end))):
             score, start, end = align(words[o], own[low:high])
-            needed = share if size > 8 else 1.0
-            if score / size >= needed and score / size > best.get(o, (0,))[0]:
+            if score >= min(size, max(share * size, LEAST_SCORE)) and score / size > best.get(o, (0,))[0]:
                 best[o] = (score / size, low + start, low + end)
         for o, place in best.items():
             yield ids[o], *place
 
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = [(doc_id, *p) for doc_id, text in zip(batch["doc_id"], batch["text"]) for p in passages(text)]
-            yield pd.DataFrame(rows, columns=["doc_id", "item_id", "score", "first_word", "end_word"])
-
-    doc_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(search, f"doc_id {doc_type}, item_id {item_type}, score double, first_word int, end_word int")
+    return passages
