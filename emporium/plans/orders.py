@@ -11,7 +11,7 @@ size is small and falls back to a sort-merge join otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.functions import exact, features, parsing
@@ -98,12 +98,13 @@ def clean_orders(orders: DataFrame) -> DataFrame:
     })
 
 
-def clean_items(items: DataFrame) -> DataFrame:
-    """Item rows with validated price, cleaned freight and the rounded item total."""
+def clean_items(items: DataFrame, *also: Column) -> DataFrame:
+    """Item rows with validated price, cleaned freight and the rounded item total, and the columns in ``also``."""
     return items.select(
         "order_id", "order_item_id", "product_id", "seller_id",
         parsing.valid_price("price").alias("price"),
         parsing.clamp_negative("freight_value").alias("freight_value"),
+        *also,
     ).withColumn(
         "item_total", F.round(exact.money("price") + exact.money("freight_value"), 2)
     )
