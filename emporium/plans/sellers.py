@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -135,6 +137,33 @@ def publish_item_master(t: RawTables, path: str) -> DataFrame:
     return table.sparkSession.read.schema(ITEM_MASTER_SCHEMA).parquet(path).select(*ITEM_MASTER_COLUMNS)
 
 
+def sales_report_cube(t: RawTables) -> DataFrame:
+    """Totals and subtotals of item sales for all 16 subsets of month, customer state, seller state and category.
+
+    Distinct orders and buyers are exact: rows are summed per order, then per
+    buyer, then per combination, so no task holds the orders of a whole total.
+    """
+    dims = ["purchase_month", "customer_state", "seller_state", "product_category_name_english"]
+    items = item_master_table(t).withColumn("purchase_month", F.date_format("order_purchase_timestamp", "yyyy-MM"))
+    buyer = F.col("customer_unique_id").alias("buyer")
+    sold = items.groupBy(*dims, buyer, "order_id", "is_late").agg(
+        F.count(F.lit(1)).alias("items"), F.sum(exact.money("item_total")).alias("revenue"))
+    subsets = [chosen for size in range(len(dims) + 1) for chosen in combinations(dims, size)]
+    none = F.lit(None).cast("string")
+    splits = F.explode(F.array(*[
+        F.struct(F.lit(",".join(chosen)).alias("split_by"), *[(F.col(d) if d in chosen else none).alias(d) for d in dims])
+        for chosen in subsets]))
+    rows = sold.select(splits.alias("split"), "buyer", "order_id", "is_late", "items", "revenue")
+    sums = [F.sum(c).alias(c) for c in ("items", "revenue")]
+    per_order = rows.groupBy("split", "buyer", "order_id", "is_late").agg(*sums)
+    per_buyer = per_order.groupBy("split", "buyer").agg(
+        F.count(F.lit(1)).alias("orders"), F.count_if("is_late").alias("late_orders"), *sums)
+    total = per_buyer.groupBy("split").agg(
+        F.sum("orders").alias("orders"), F.sum("late_orders").alias("late_orders"), F.count("buyer").alias("buyers"), *sums)
+    revenue = F.coalesce(exact.round_money("revenue"), F.lit(0.0)).alias("revenue")
+    return total.select("split.*", "orders", "late_orders", "buyers", "items", revenue)
+
+
 def late_delivery_causes_job(spark: SparkSession, folder: str) -> DataFrame:
     return late_delivery_causes(RawTables(spark, folder))
 
@@ -149,3 +178,7 @@ def seller_record_at_purchase_job(spark: SparkSession, folder: str) -> DataFrame
 
 def item_master_table_job(spark: SparkSession, folder: str) -> DataFrame:
     return publish_item_master(RawTables(spark, folder), job_folder(spark, "item_master"))
+
+
+def sales_report_cube_job(spark: SparkSession, folder: str) -> DataFrame:
+    return sales_report_cube(RawTables(spark, folder))

@@ -8,7 +8,7 @@ from emporium.plans.expected_sql import expected_sql
 from emporium.sources.tables import RawTables
 from tests.oracle import compare
 
-JOBS = ("late_delivery_causes", "seller_payment_split", "seller_record_at_purchase", "item_master_table")
+JOBS = ("late_delivery_causes", "seller_payment_split", "seller_record_at_purchase", "item_master_table", "sales_report_cube")
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
