@@ -21,13 +21,13 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emporium.plans import analytics, audits, estimates, graphs, marketplace, models, orders, publishing, reports, sellers
+from emporium.plans import analytics, audits, estimates, graphs, marketplace, models, orders, publishing, rejects, reports, sellers
 from emporium.sources.tables import RawTables
 from emporium.streaming import jobs as streaming_jobs
 from emporium.streaming import master as streaming_master
 
-_MODULES = (orders, reports, audits, publishing, analytics, marketplace, sellers, estimates, graphs, models, streaming_jobs,
-            streaming_master)
+_MODULES = (orders, reports, audits, publishing, analytics, marketplace, sellers, rejects, estimates, graphs, models,
+            streaming_jobs, streaming_master)
 
 
 def job_catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
