@@ -9,7 +9,7 @@ month rather than one per item.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -228,7 +228,6 @@ def customer_rfm_segments(t: RawTables) -> DataFrame:
         F.datediff(F.lit(ref_day), "_last").alias("recency_days"),
         "frequency",
         F.round("_money", 2).alias("_m2"),
-        F.lit(n).cast("bigint").alias("_n"),
     )
     # All three metrics are ranked in one pass: stacked as (metric, value)
     # rows, with the metric as the group. Doubles hold every value exactly
@@ -239,15 +238,21 @@ def customer_rfm_segments(t: RawTables) -> DataFrame:
         F.struct(F.lit("m").alias("metric"), F.col("_m2").cast("double").alias("value")),
     )).alias("s")).select("s.metric", "s.value")
     pos = value_positions(stacked, ["metric"], "value")
-    scored = per
-    for metric, col, name, larger in (("r", "recency_days", "r_score", True), ("f", "frequency", "f_score", False),
-                                      ("m", "_m2", "m_score", False)):
-        p = pos.filter(F.col("metric") == metric).select(
-            F.col("value").alias("_v"), F.col("_n").alias("_same"), "_before")
-        scored = scored.join(p, F.col(col).cast("double") == F.col("_v"), "left")
-        beyond = (F.col("_n") - F.col("_before") - F.col("_same")) if larger else F.col("_before")
-        scored = scored.withColumn(name, (F.floor(beyond * 5 / F.col("_n")) + 1).cast("int")).drop(
-            "_v", "_before", "_same")
+    # The score only steps up at four values of a metric: the first with a fifth, two fifths ... of all buyers behind it.
+    worse = F.when(F.col("metric") == "r", F.lit(n) - F.col("_before") - F.col("_n")).otherwise(F.col("_before"))
+    steps = [F.when(worse * 5 >= F.lit(n) * k, F.col("value")) for k in range(1, 5)]
+    cuts = pos.groupBy("metric").agg(F.array(*map(F.min, steps)).alias("least"), F.array(*map(F.max, steps)).alias("most"))
+    found = {r["metric"]: r for r in cuts.collect()}  # three rows, whatever the number of buyers
+
+    def score(metric: str, column: str) -> Column:
+        value, reached = F.col(column).cast("double"), F.lit(1)
+        for cut in found[metric]["most" if metric == "r" else "least"] if found else []:
+            if cut is not None:
+                reached += (value <= cut if metric == "r" else value >= cut).cast("int")
+        return reached
+
+    scored = per.withColumns({
+        "r_score": score("r", "recency_days"), "f_score": score("f", "frequency"), "m_score": score("m", "_m2")})
     return scored.select(
         "customer_unique_id", F.col("recency_days").cast("int").alias("recency_days"), "frequency",
         F.col("_m2").cast("double").alias("monetary"), "r_score", "f_score", "m_score")
