@@ -56,14 +56,17 @@ def null_profile(df: DataFrame, table_name: str) -> DataFrame:
 def repeat_stats(df: DataFrame, table_name: str) -> DataFrame:
     """Rows, distinct rows and first-column keys occurring in two or more rows.
 
-    Rows are grouped on every column (NULL equals NULL, NaN equals NaN); the
-    groups are then regrouped on the first column. Both steps combine
+    Rows are told apart by 128 bits of hash over every column (NULL equals
+    NULL, NaN equals NaN), so only keys and hashes are shuffled, not long texts.
+    The groups are then regrouped on the first column. Both steps combine
     map-side, so a group of copies holding a third of the table stays cheap.
     """
     cols = [F.col(f"`{c}`") for c in df.columns]
-    first = df.columns[0]
-    groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    per_key = groups.groupBy(F.col(f"`{first}`").alias("_k")).agg(
+    # The hash passes over NULLs; where they stand is hashed too.
+    nulls = [c.isNull() for c in cols]
+    hashes = [F.xxhash64(F.lit(seed), *cols, *nulls).alias(f"_h{seed}") for seed in (0, 1)]
+    groups = df.groupBy(cols[0].alias("_k"), *hashes).agg(F.count(F.lit(1)).alias("_n"))
+    per_key = groups.groupBy("_k").agg(
         F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct")
     )
     return per_key.agg(

@@ -50,3 +50,10 @@ def test_profile_of_empty_table_has_no_rows(spark):
     from emporium.operators.profiling import null_profile
     empty = spark.createDataFrame([], "a string, b double")
     assert null_profile(empty, "t").count() == 0
+
+
+def test_rows_are_equal_only_if_nulls_stand_in_the_same_places(spark):
+    from emporium.operators.profiling import repeat_stats
+    rows = [("k", None, "a"), ("k", "a", None), ("k", "a", None), ("k", "", "a"), (None, "a", "a"), (None, "a", "a"), ("j", "ab", "c"), ("i", "a", "bc")]
+    found = repeat_stats(spark.createDataFrame(rows, "id string, `a.b` string, c string"), "t").first()
+    assert found[:] == ("t", 8, 6, 1)
