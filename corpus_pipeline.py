@@ -18,9 +18,16 @@ from emporium.llm.secret_scan import find_secrets, redacted
 from emporium.session import job_folder, stored
 
 
-def with_row_numbers(docs: DataFrame) -> DataFrame:
-    """``docs`` with a unique ``row``, as a doc_id may be NULL or repeated; stored, so that every reading sees the same numbers."""
-    return stored(docs.withColumn("row", F.monotonically_increasing_id()))
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique ``row``, as a doc_id may be NULL or repeated.
+
+    Rows read from Parquet are known by their file and their place in it, the
+    same in every reading. Rows from elsewhere are written to Parquet first.
+    """
+    read = docs if docs.inputFiles() else stored(docs)
+    file, place = (F.col(c).cast("decimal(20)") for c in ("file", "place"))
+    found = read.select("*", F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
+    return found.select(*docs.columns, (file * F.lit(2**40).cast("decimal(13)") + place).alias("row"))
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -30,7 +37,7 @@ def keep_prose(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of near-duplicates (five-word shingles, similarity 0.8), keep the one with the smallest doc_id; one without a doc_id comes last."""
-    rows = with_row_numbers(docs)
+    rows = with_row_keys(docs)
     groups = near_duplicate_groups(rows.select(F.col("row").alias("doc_id"), "text"), width=5, percent=80)
     members = groups.select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", "doc_id"), "row")
     first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))
