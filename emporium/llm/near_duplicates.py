@@ -31,6 +31,8 @@ from emporium.session import stored
 COLLECTIONS, IN_EACH = 16, 3
 #: Members of a bucket that all others are compared with: one at first, then so many times more in each round.
 LEADERS = 32
+#: Bits of the table that passes over texts before they are shuffled, whatever their number: 16 MB, in blocks of 4 KB.
+BITS, BLOCK = 2**27, 2**15
 #: Place and field of what a pair of documents is made of, and its column.
 PAIR = [(0, "id", "a"), (0, "component", "of_a"), (1, "id", "b"), (1, "component", "of_b")]
 #: Odd multipliers: each orders the (already mixed) shingle hashes in another way.
@@ -93,6 +95,22 @@ def shared_keys(sets: DataFrame) -> DataFrame:
     return held.agg(F.sort_array(F.collect_list("key")).alias("keys"), F.sum("n").alias("met")).filter(F.size("keys") > 1)
 
 
+def rows_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is in ``ids``.
+
+    A table of bits, one for every hash of an id, first passes over nearly all
+    other rows where they stand, so their texts aren't shuffled. With over a
+    hundred million ids it lets more and more rows through; the join decides.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(BITS))
+    block, place = F.floor(slot / BLOCK).alias("_block"), slot % BLOCK
+    set_bits = ids.select(block, place.alias("_place")).distinct().repartition("_block")
+    bits = F.broadcast(set_bits.groupBy("_block").agg(F.bitmap_construct_agg("_place").alias("_bits")))
+    byte = F.conv(F.hex(F.substring("_bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    likely = docs.withColumn("_block", block).join(bits, "_block").filter(F.getbit(byte, (place % 8).cast("int")) == 1)
+    return likely.select(docs.columns).join(ids, "doc_id", "left_semi")
+
+
 def hub_pairs(held: DataFrame) -> DataFrame:
     """(a, b): every set with the most typical set that it shares a table key with.
 
@@ -197,8 +215,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     def full_set(texts: pd.Series) -> pd.Series:
         return pd.Series([shingle_set(t, width).view(np.int64) for t in texts], dtype=object)
 
-    wanted = held.select(F.col("id").alias("doc_id"))
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
+    texts = rows_of(docs.select("doc_id", "text"), held.select(F.col("id").alias("doc_id")))
     shingles = stored(texts.select(F.col("doc_id").alias("id"), full_set("text").alias("shingles")))
 
     named = sets.select("set_key", "component")
