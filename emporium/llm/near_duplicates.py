@@ -108,7 +108,8 @@ def rows_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
     bits = F.broadcast(set_bits.groupBy("_block").agg(F.bitmap_construct_agg("_place").alias("_bits")))
     byte = F.conv(F.hex(F.substring("_bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     likely = docs.withColumn("_block", block).join(bits, "_block").filter(F.getbit(byte, (place % 8).cast("int")) == 1)
-    return likely.select(docs.columns).join(ids, "doc_id", "left_semi")
+    # Spark would move a semi join below the one with the bits, and shuffle every text.
+    return likely.select(docs.columns).join(ids.distinct(), "doc_id")
 
 
 def hub_pairs(held: DataFrame) -> DataFrame:
