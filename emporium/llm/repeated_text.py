@@ -26,6 +26,7 @@ from emporium.llm.suffixes import repeats
 from emporium.session import job_folder
 
 LENGTH, ANCHOR_BYTES = 100, 32
+HALF = np.uint64(32)
 #: Text that is suffix-sorted at a time.
 BATCH_BYTES = 150_000
 #: Anchors with more differing stretches are not gathered in one task; their strings are compared by hash.
@@ -42,13 +43,14 @@ def stretches(raw: np.ndarray) -> dict[str, np.ndarray]:
     if len(raw) < LENGTH:
         return dict.fromkeys(STRETCH, np.zeros(0, np.int64))
     hashes = window_hashes(raw, ANCHOR_BYTES)
-    least, where = hashes, np.arange(len(hashes))
+    # Half of each hash, and its place: the smallest of these numbers names the leftmost smallest hash.
+    least = hashes >> HALF << HALF | np.arange(len(hashes), dtype=np.uint64)
     reach, wanted = 1, LENGTH - ANCHOR_BYTES + 1
-    while reach < wanted:  # the leftmost smallest of the next 2, 4, 8 ... hashes
+    while reach < wanted:  # the smallest of the next 2, 4, 8 ... numbers
         step = min(reach, wanted - reach)
-        right = least[step:] < least[:-step]
-        least, where = np.where(right, least[step:], least[:-step]), np.where(right, where[step:], where[:-step])
+        least = np.minimum(least[step:], least[:-step])
         reach += step
+    where = (least & np.uint64(2**32 - 1)).astype(np.int64)
     start = np.flatnonzero(np.append(True, where[1:] != where[:-1]))
     stop = np.append(start[1:], len(where)) - 1 + LENGTH
     whole = range_hashes(raw, start, stop)

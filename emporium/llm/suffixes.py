@@ -3,16 +3,28 @@
 Each shard of texts is suffix-sorted on its own. The shards' transforms are
 then merged without sorting suffixes again: an interleave says from which
 shard each place of the merged order comes. It starts as one shard after the
-other, and every round refines it by one more leading character, found by
-stepping back through the transforms. Places that have not been told apart
-after n rounds start with the same n characters: the repeated intervals.
+other, and every round refines it by more leading characters, found by
+stepping back through the transforms. A transform here holds the eight letters
+before each suffix instead of one, so 100 characters take 13 rounds. Places that
+have not been told apart after n characters start with the same n: the repeated
+intervals. Suffixes that are shorter than that drop out on the way.
 """
 
 from __future__ import annotations
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 SHARD_BYTES = 40_000
+#: Letters that one step back through a transform covers.
+STEP = 8
+
+
+def _in_order(numbers: np.ndarray) -> np.ndarray:
+    """Stable order of numbers from 0 to 2**32; numpy sorts 16 bits at a time in linear time."""
+    order = np.argsort(numbers.astype(np.uint16), kind="stable")
+    high = (numbers >> 16).astype(np.uint16)
+    return order[np.argsort(high[order], kind="stable")] if high.any() else order
 
 
 class Shard:
@@ -20,57 +32,64 @@ class Shard:
 
     def __init__(self, texts: list[bytes], first: int):
         sizes = np.array([len(t) + 1 for t in texts])
-        self.text = first + np.repeat(np.arange(len(texts)), sizes)
-        self.offset = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        text = np.repeat(np.arange(len(texts)), sizes)
         closing = np.cumsum(sizes) - 1
+        room = closing[text] - np.arange(len(text))
         codes = np.frombuffer(b"".join(t + b"\0" for t in texts), np.uint8)
-        rank = codes.astype(np.int64) + len(texts)
-        rank[closing] = np.arange(len(texts))  # end marks differ, and come before all characters
-        width = 1
-        while True:
+
+        # The first seven characters as one number; the end mark and what follows it count 0, letters more.
+        letters = np.append(codes.astype(np.int64) + 1, np.zeros(7, np.int64))
+        letters[closing] = 0
+        start = np.zeros(len(codes), np.int64)
+        for i in range(7):
+            start = start << 9 | np.where(room > i, letters[i : i + len(codes)], 0)
+        order = np.argsort(start, kind="stable")
+        # End marks differ, so suffixes that reach theirs are told apart by their texts.
+        fresh = np.append(False, (start[order][1:] != start[order][:-1]) | (room[order][1:] < 7))
+        rank, width = np.empty(len(codes), np.int64), 7
+        rank[order] = np.cumsum(fresh)
+        while rank[order[-1]] < len(order) - 1:
             after = np.zeros_like(rank)
             after[:-width] = rank[width:] + 1
-            order = np.argsort(rank * (after.max() + 1) + after, kind="stable")
-            key = np.column_stack([rank, after])[order]
-            fresh = np.append(0, (key[1:] != key[:-1]).any(axis=1))
-            rank[order] = np.cumsum(fresh)
+            key = rank * (len(rank) + 1) + after
+            order = np.argsort(key)
+            rank[order] = np.cumsum(np.append(False, key[order][1:] != key[order][:-1]))
             width *= 2
-            if rank[order[-1]] == len(order) - 1 or width >= len(order):
-                break
-        self.order = order
-        self.before = codes[order - 1]
-        self.starts_text = self.offset[order] == 0
-        self.texts = len(texts)
+
+        self.text = first + text[order]
+        self.offset = order - (closing - sizes + 1)[text[order]]
+        self.room = room[order]
+        padded = np.append(np.zeros(STEP, np.uint8), codes)
+        self.before = np.ascontiguousarray(sliding_window_view(padded, STEP)).view(">u8")[order, 0].astype(np.uint64)
 
 
 def merge(shards: list[Shard], depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Suffixes of all shards, ordered by their first ``depth`` characters: text, offset, interval.
+    """Suffixes of at least ``depth`` characters, ordered by as many: text, offset, interval.
 
-    Suffixes of one interval start with the same ``depth`` characters, or with
-    the same end mark.
+    Suffixes of one interval start with the same ``depth`` characters. Where all
+    suffixes differ earlier, shorter ones may be among them.
     """
-    small = np.min_scalar_type(len(shards))
-    source = np.repeat(np.arange(len(shards), dtype=small), [len(s.order) for s in shards])
-    marks = np.repeat(np.arange(len(shards), dtype=small), [s.texts for s in shards])
-    before = np.concatenate([s.before for s in shards])
-    starts_text = np.concatenate([s.starts_text for s in shards])
-    interval = np.zeros(len(source), np.int32)
-    entry = np.arange(len(source), dtype=np.int32)  # the place in its shard's order, shards in a row
-
-    for _ in range(depth):
-        steps = np.flatnonzero(~starts_text[entry])
-        letters = before[entry[steps]]
-        order = np.argsort(letters, kind="stable")
-        steps, letters = steps[order], letters[order]
+    text, offset, room, before = (np.concatenate([getattr(s, name) for s in shards]) for name in ("text", "offset", "room", "before"))
+    shard = np.repeat(np.arange(len(shards), dtype=np.min_scalar_type(len(shards))), [len(s.text) for s in shards])
+    interval = np.zeros(len(text), np.int64)
+    entry = np.arange(len(text))  # the place in its shard's order, shards in a row
+
+    done = 0
+    for width in [depth % STEP] * (depth % STEP > 0) + [STEP] * (depth // STEP):
+        if done <= depth % STEP:  # the width is new
+            letters = np.unique(before & np.uint64(2 ** (8 * width) - 1), return_inverse=True)[1]
+        done += width
+        steps = np.flatnonzero(offset[entry] >= width)
+        stepped = letters[entry[steps]]
+        order = _in_order(stepped)
+        steps, stepped = steps[order], stepped[order]
         old = interval[steps]
-        new = np.append(True, (letters[1:] != letters[:-1]) | (old[1:] != old[:-1]))
-        interval = np.concatenate([np.arange(len(marks)), len(marks) + np.cumsum(new) - 1]).astype(np.int32)
-        source = np.concatenate([marks, source[steps]])
-        entry[np.argsort(source, kind="stable")] = np.arange(len(source), dtype=np.int32)
-        if interval[-1] == len(interval) - 1:
+        interval = np.cumsum(np.append(False, (stepped[1:] != stepped[:-1]) | (old[1:] != old[:-1]))[: len(steps)])
+        source = shard[entry[steps]]
+        entry = np.empty(len(steps), np.int64)
+        entry[np.argsort(source, kind="stable")] = np.flatnonzero(room >= done)
+        if not len(interval) or interval[-1] == len(interval) - 1:
             break
-    text = np.concatenate([s.text[s.order] for s in shards])
-    offset = np.concatenate([s.offset[s.order] for s in shards])
     return text[entry], offset[entry], interval
 
 
