@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from emporium.functions import exact, parsing
 from emporium.plans import orders as op
 from emporium.plans.publishing import write_partitioned
-from emporium.session import job_folder
+from emporium.session import job_folder, stored
 from emporium.sources.tables import RawTables
 
+#: Rows of the sales report that a task splits into all totals and subtotals.
+CUBE_ROWS = 50_000
+
 ITEM_MASTER_SCHEMA = """
     order_id string, order_item_id int, product_id string, seller_id string, shipping_limit_date timestamp_ntz,
     price double, freight_value double, item_total double,
@@ -140,28 +143,33 @@ def publish_item_master(t: RawTables, path: str) -> DataFrame:
 def sales_report_cube(t: RawTables) -> DataFrame:
     """Totals and subtotals of item sales for all 16 subsets of month, customer state, seller state and category.
 
-    Distinct orders and buyers are exact: rows are summed per order, then per
-    buyer, then per combination, so no task holds the orders of a whole total.
+    Distinct orders and buyers are exact. Rows are dealt by order, and once more by
+    buyer, before they are split into the 16 subsets, so that a task can tell its own
+    orders or buyers apart. Only its sums per combination are then shuffled.
     """
     dims = ["purchase_month", "customer_state", "seller_state", "product_category_name_english"]
     items = item_master_table(t).withColumn("purchase_month", F.date_format("order_purchase_timestamp", "yyyy-MM"))
     buyer = F.col("customer_unique_id").alias("buyer")
-    sold = items.groupBy(*dims, buyer, "order_id", "is_late").agg(
-        F.count(F.lit(1)).alias("items"), F.sum(exact.money("item_total")).alias("revenue"))
+    sold = stored(items.groupBy(*dims, buyer, "order_id", "is_late").agg(
+        F.count(F.lit(1)).alias("items"), F.sum(exact.money("item_total")).alias("revenue")))
+    tasks = max(int(sold.sparkSession.conf.get("spark.sql.shuffle.partitions")), sold.count() // CUBE_ROWS)
     subsets = [chosen for size in range(len(dims) + 1) for chosen in combinations(dims, size)]
     none = F.lit(None).cast("string")
     splits = F.explode(F.array(*[
         F.struct(F.lit(",".join(chosen)).alias("split_by"), *[(F.col(d) if d in chosen else none).alias(d) for d in dims])
-        for chosen in subsets]))
-    rows = sold.select(splits.alias("split"), "buyer", "order_id", "is_late", "items", "revenue")
-    sums = [F.sum(c).alias(c) for c in ("items", "revenue")]
-    per_order = rows.groupBy("split", "buyer", "order_id", "is_late").agg(*sums)
-    per_buyer = per_order.groupBy("split", "buyer").agg(
-        F.count(F.lit(1)).alias("orders"), F.count_if("is_late").alias("late_orders"), *sums)
-    total = per_buyer.groupBy("split").agg(
-        F.sum("orders").alias("orders"), F.sum("late_orders").alias("late_orders"), F.count("buyer").alias("buyers"), *sums)
+        for chosen in subsets])).alias("split")
+
+    by_order = sold.drop("buyer").repartition(tasks, "order_id").select(splits, "order_id", "is_late", "items", "revenue")
+    per_order = by_order.groupBy("split", "order_id", "is_late").agg(F.sum("items").alias("items"), F.sum("revenue").alias("revenue"))
+    # A buyer of very many orders has no more rows here than there are combinations.
+    by_buyer = sold.filter("buyer IS NOT NULL").select(*dims, "buyer").distinct().repartition(tasks, "buyer").select(splits, "buyer")
+    per_buyer = by_buyer.distinct()
+
+    counted = per_order.unionByName(per_buyer, allowMissingColumns=True).groupBy("split").agg(
+        F.count("order_id").alias("orders"), F.count_if("is_late").alias("late_orders"), F.count("buyer").alias("buyers"),
+        F.sum("items").alias("items"), F.sum("revenue").alias("revenue"))
     revenue = F.coalesce(exact.round_money("revenue"), F.lit(0.0)).alias("revenue")
-    return total.select("split.*", "orders", "late_orders", "buyers", "items", revenue)
+    return counted.select("split.*", "orders", "late_orders", "buyers", "items", revenue)
 
 
 def late_delivery_causes_job(spark: SparkSession, folder: str) -> DataFrame:

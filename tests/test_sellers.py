@@ -40,3 +40,11 @@ def test_publishing_items_again_replaces_the_table(spark, sf0001, scratch):
     first = sellers.publish_item_master(tables, f"{scratch}/items").count()
     again = sellers.publish_item_master(tables, f"{scratch}/items")
     assert again.count() == first == sellers.item_master_table(tables).count() > 0
+
+
+def test_report_rows_are_split_where_their_orders_and_buyers_are(spark, sf0001):
+    """Rows of all 16 subsets, with an order or a buyer each, are many times the input; only sums are shuffled."""
+    report = sellers.sales_report_cube(RawTables(spark, sf0001))
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "split#" in line]
+    assert dealt and not any(key in line for line in dealt for key in ("order_id#", "buyer#"))
