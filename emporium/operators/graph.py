@@ -54,23 +54,33 @@ def bipartite_rank(
     """PageRank of members under a walk member → one of its groups → one of its members.
 
     Ranks sum to 1. Iterates until the total absolute change of ranks falls
-    below ``tolerance``.
+    below ``tolerance``. A group with one member leads back to it, so such groups
+    are only counted, and a member that has no others keeps its first rank. Each
+    round thus works on the groups with several members alone.
     """
-    e = edges.select(F.col(group).alias("g"), F.col(member).alias("m")).filter(
-        F.col("g").isNotNull() & F.col("m").isNotNull()).distinct()
-    deg_m = e.groupBy("m").agg(F.count(F.lit(1)).alias("dm"))
-    deg_g = e.groupBy("g").agg(F.count(F.lit(1)).alias("dg"))
-    e = _persisted(e.join(deg_m, "m").join(deg_g, "g"))
-    members = e.select("m").distinct()
+    e = edges.select(F.col(group).alias("g"), F.col(member).alias("m")).dropna()
+    ends = e.groupBy("g").agg(F.min("m").alias("low"), F.max("m").alias("high"))
+    alone = ends.filter("low = high").groupBy(F.col("low").alias("m")).agg(F.count(F.lit(1)).alias("alone"))
+    shared = _persisted(e.join(ends.filter("low < high").select("g"), "g", "left_semi").distinct())
+    met = shared.groupBy("m").agg(F.count(F.lit(1)).alias("met"))
+    degree = F.coalesce("alone", F.lit(0)) + F.coalesce("met", F.lit(0))
+    members = _persisted(alone.join(met, "m", "full").select(
+        "m", degree.alias("dm"), (F.coalesce("alone", F.lit(0)) / degree).alias("back"), F.col("met").isNotNull().alias("linked")))
     n = members.count()
-    ranks = _persisted(members.withColumn("rank", F.lit(1.0 / n)))
+    if not n:
+        return members.select(F.col("m").alias(member), F.lit(0.0).alias("rank"))
+    linked = members.filter("linked")
+    deg_g = shared.groupBy("g").agg(F.count(F.lit(1)).alias("dg"))
+    links = _persisted(shared.join(linked.select("m", "dm"), "m").join(deg_g, "g"))
+    ranks = linked.select("m", "back", F.lit(1.0 / n).alias("rank"))
     base = (1.0 - damping) / n
     while True:
-        to_groups = e.join(ranks, "m").groupBy("g").agg(F.sum(F.col("rank") / F.col("dm")).alias("gr"))
-        back = e.join(to_groups, "g").groupBy("m").agg(F.sum(F.col("gr") / F.col("dg")).alias("s"))
-        new = _persisted(back.select("m", (F.lit(base) + F.lit(damping) * F.col("s")).alias("rank")))
-        delta = new.join(ranks.withColumnRenamed("rank", "old"), "m").agg(
-            F.sum(F.abs(F.col("rank") - F.col("old")))).collect()[0][0]
-        ranks = new
+        to_groups = links.join(ranks, "m").groupBy("g").agg(F.sum(F.col("rank") / F.col("dm")).alias("gr"))
+        visits = links.join(to_groups, "g").groupBy("m").agg(F.sum(F.col("gr") / F.col("dg")).alias("s"))
+        rank = F.lit(base) + F.lit(damping) * (F.col("s") + F.col("rank") * F.col("back"))
+        turned = _persisted(visits.join(ranks, "m").select("m", "back", rank.alias("rank"), F.abs(rank - F.col("rank")).alias("change")))
+        delta = turned.agg(F.sum("change")).first()[0]
+        ranks = turned.drop("change")
         if delta is None or delta < tolerance:
-            return ranks.select(F.col("m").alias(member), "rank")
+            found = members.select("m").join(ranks, "m", "left")
+            return found.select(F.col("m").alias(member), F.coalesce("rank", F.lit(1.0 / n)).alias("rank"))

@@ -4,6 +4,8 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from emporium import session
+from emporium.operators import graph
 from emporium.plans import graphs
 
 
@@ -105,3 +107,23 @@ def test_region_centres_are_member_means(spark, sf001):
         xs, ys = zip(*pts)
         assert np.mean(ys) == pytest.approx(lat, abs=1e-3)
         assert np.mean(xs) == pytest.approx(lng * np.cos(np.radians(lat)), abs=1e-3)
+
+
+def test_rounds_of_the_rank_leave_out_groups_with_one_member(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(graph, "_persisted", lambda df: kept.append(session.stored(df)) or kept[-1])
+    edges = [(f"single {i}", "abcx"[i % 4]) for i in range(200)] + [("pair", "a"), ("pair", "b"), ("three", "b"), ("three", "c"), ("three", "a")]
+    frame = spark.createDataFrame(edges + edges[:50] + [(None, "a"), ("none", None)], "g string, m string")
+    found = {r.m: r.rank for r in graph.bipartite_rank(frame, "g", "m", tolerance=1e-12).collect()}
+    assert max(df.count() for df in kept) == 5
+
+    groups = {g: {m for h, m in edges if h == g} for g, _ in edges}
+    rank = dict.fromkeys("abcx", 0.25)
+    for _ in range(300):
+        new = dict.fromkeys(rank, 0.15 / 4)
+        for members in groups.values():
+            flow = sum(rank[m] / sum(m in other for other in groups.values()) for m in members)
+            for m in members:
+                new[m] += 0.85 * flow / len(members)
+        rank = new
+    assert found == pytest.approx(rank, abs=1e-9)
