@@ -38,6 +38,15 @@ def test_every_document_meets_its_successor(spark, count):
     assert all((r.n, r.m) == (len(r.own), len(r.next)) for r in found)
 
 
+def test_more_text_is_walked_in_more_ranges(spark, monkeypatch):
+    monkeypatch.setattr("emporium.llm.successors.RANGE_BYTES", 1_000)
+    docs = spark.createDataFrame([(i, f"{i:03d}é" * 20) for i in range(400)], "doc_id long, text string")
+    walked = map_with_next(docs, len, lambda a, n, b, m: (b,), "next string").withColumn("part", F.spark_partition_id()).collect()
+    assert {r.doc_id: r.next for r in walked} == {i: f"{(i + 1) % 400:03d}é" * 20 for i in range(400)}
+    sizes = [sum(r.part == part for r in walked) for part in {r.part for r in walked}]
+    assert len(sizes) == 40 and max(sizes) <= 12
+
+
 def test_sketches_are_compared_alike_in_and_outside_of_columns(spark):
     pairs = [("one two three four five six seven", "one two three four five six eight"), ("", ""), ("a", "")]
     frame = spark.createDataFrame(pairs, "a string, b string").select(fingerprint("a").alias("a"), fingerprint("b").alias("b"))
