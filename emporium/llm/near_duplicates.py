@@ -20,7 +20,7 @@ from __future__ import annotations
 from itertools import count
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
@@ -66,17 +66,16 @@ SIGNATURE = StructType(
 def signatures(docs: DataFrame, width: int) -> DataFrame:
     """(doc_id, n_shingles, set_key, keys); documents with equal shingle sets have equal set_keys."""
 
-    @F.pandas_udf(SIGNATURE)
-    def signature(texts: pd.Series) -> pd.DataFrame:
-        rows = []
-        for text in texts:
-            s = shingle_set(text, width)
-            if len(s):
-                whole = [int(mix(s).sum().view(np.int64)), int(mix(s ^ FACTORS[0]).sum().view(np.int64))]
-                rows.append((len(s), whole, _collection_keys(s)))
-            else:
-                rows.append((0, None, None))
-        return pd.DataFrame(rows, columns=SIGNATURE.names)
+    @F.arrow_udf(SIGNATURE)
+    def signature(texts: pa.Array) -> pa.Array:
+        sizes, wholes, keys = [], [], []
+        for text in texts:  # one at a time: a batch of Python strings takes several times its Arrow bytes
+            s = shingle_set(text.as_py(), width)
+            sizes.append(len(s))
+            wholes.append([int(mix(s).sum().view(np.int64)), int(mix(s ^ FACTORS[0]).sum().view(np.int64))] if len(s) else None)
+            keys.append(_collection_keys(s) if len(s) else None)
+        numbers = pa.list_(pa.int64())
+        return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(wholes, numbers), pa.array(keys, numbers)], SIGNATURE.names)
 
     return docs.select("doc_id", signature("text").alias("s")).select("doc_id", "s.*")
 
@@ -212,9 +211,9 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     sets = stored(sets.filter(F.col("id").isNotNull()).withColumn("component", F.col("id")))
     held = stored(shared_keys(sets))
 
-    @F.pandas_udf(ArrayType(LongType()))
-    def full_set(texts: pd.Series) -> pd.Series:
-        return pd.Series([shingle_set(t, width).view(np.int64) for t in texts], dtype=object)
+    @F.arrow_udf(ArrayType(LongType()))
+    def full_set(texts: pa.Array) -> pa.Array:
+        return pa.array([shingle_set(t.as_py(), width).view(np.int64) for t in texts], pa.list_(pa.int64()))
 
     texts = rows_of(docs.select("doc_id", "text"), held.select(F.col("id").alias("doc_id")))
     shingles = stored(texts.select(F.col("doc_id").alias("id"), full_set("text").alias("shingles")))

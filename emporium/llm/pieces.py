@@ -132,6 +132,11 @@ class PrefixEncoder:
             out.append(ids)
         return b"".join(out)
 
+    def forget(self) -> None:
+        """Drop what was remembered of the texts; the model's own tables stay."""
+        self.pairs.clear()
+        self.known.clear()
+
     def decode(self, ids: bytes) -> str:
         return self.library.decode(np.frombuffer(ids, "<u4").tolist())
 
@@ -159,9 +164,12 @@ def encoded(text: Column, model_path: str, ends: bool = True) -> Column:
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         table = encoder(model)
         first, final = (np.array([i], "<u4").tobytes() if ends else b"" for i in (table.library.bos_id(), table.library.eos_id()))
-        for texts in batches:
-            ids = [first + table.encode(t or "") + final for t in texts]
-            yield pd.DataFrame({"ids": ids, "decoded": [table.decode(i) for i in ids]})
+        try:
+            for texts in batches:
+                ids = [first + table.encode(t or "") + final for t in texts]
+                yield pd.DataFrame({"ids": ids, "decoded": [table.decode(i) for i in ids]})
+        finally:  # the worker lives on, and its next task may need the memory for something else
+            table.forget()
 
     return encode(text)
 
